@@ -119,22 +119,20 @@ def ngrams(tokens: Column | str) -> Column:
 def term_counts(terms: Column | str) -> Column:
     """Distinct terms of an array with their counts, as array<struct<term, tf>>.
 
-    Sorting then measuring runs keeps the count inside the row: no explode and
-    no shuffle by review is needed to get term frequencies. Cost is
-    O(n log n) per row.
+    Sorting then measuring runs keeps the count inside the row: no explode
+    and no shuffle by review is needed to get term frequencies. Cost is
+    O(n log n) per row. The lambdas only touch their own arguments, so no
+    array is re-evaluated per element.
     """
     s = F.array_sort(_col(terms))
     n = F.size(s)
-    starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & ((i == 1) | (F.element_at(s, i) != F.element_at(s, F.greatest(i - 1, F.lit(1))))),
-    )
-    return F.when(n == 0, F.array().cast("array<struct<term:string,tf:int>>")).otherwise(
-        F.transform(
-            starts,
-            lambda st, j: F.struct(
-                F.element_at(s, st).alias("term"),
-                (F.coalesce(F.try_element_at(starts, j + 2), n + 1) - st).alias("tf"),
-            ),
-        )
-    )
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    marks = F.zip_with(positions, F.zip_with(s, prev, lambda a, b: a.eqNullSafe(b)),
+                       lambda i, same: F.when(~same, i))
+    starts = F.filter(marks, lambda i: i.isNotNull())
+    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n + 1))
+    counts = F.zip_with(starts, ends, lambda a, b: (b - a).cast("int"))
+    pairs = F.zip_with(F.array_distinct(s), counts,
+                       lambda t, c: F.struct(t.alias("term"), c.alias("tf")))
+    return F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<term:string,tf:int>>"))

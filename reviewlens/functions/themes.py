@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reviewlens.functions.text import WS
+
 # Theme rules in output order: a review gets every theme one of whose keywords
 # is a substring of its lower-cased text (word edges are ignored on purpose).
 THEME_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
@@ -19,7 +21,7 @@ THEME_RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
 DEFAULT_THEME = "General/Other"
 THEME_SEPARATOR = ", "
 # Splits a stored theme list: a comma plus the whitespace after it.
-THEME_SPLIT = r",\s*"
+THEME_SPLIT = f",[{WS}]*"
 
 
 def _col(c: Column | str) -> Column:

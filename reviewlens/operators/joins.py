@@ -18,3 +18,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy row work, when needed.
+
+    A scan of a few large files (or one row group) can yield fewer
+    partitions than cores; regex and array work on it would then run in a
+    handful of tasks. Inputs that already have enough partitions are left
+    alone, so on a large input this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -16,6 +16,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 20
+MIN_BUCKETS_PER_CORE = 4
+
+
+def suggest_bucket_width(df: DataFrame, order_col: str, cap: int = DEFAULT_BUCKET_WIDTH) -> int:
+    """A bucket width giving several buckets per core, never above ``cap`` rows.
+
+    One pass over a single long column (min and max). Small inputs get narrow
+    buckets, so the numbering and everything after it stay parallel; large
+    inputs get ``cap``-row buckets, keeping the offset table small.
+    """
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return cap
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, cores * MIN_BUCKETS_PER_CORE)
+    return int(max(1, min(cap, (int(hi) - int(lo)) // wanted + 1)))
 
 
 def floor_div(c, width: int):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.operators import dictionaries
 from reviewlens.operators.cleaning import clean_reviews
-from reviewlens.operators.joins import broadcast_if_small
+from reviewlens.operators.joins import broadcast_if_small, spread
 from reviewlens.sources.feed import raw_reviews
 from reviewlens.sources.tables import read_table
 
@@ -30,7 +30,12 @@ def banked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """S: stored reviews whose bank id is in the bank dimension, with its name as bank."""
     banks = broadcast_if_small(table(spark, tables_dir, "bank_dim").select(
         "bank_id", F.col("bank_name").alias("bank")))
-    return table(spark, tables_dir, "stored_reviews").join(banks, "bank_id", "inner")
+    return spread(table(spark, tables_dir, "stored_reviews")).join(banks, "bank_id", "inner")
+
+
+def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored reviews, spread over the cores for row-heavy work."""
+    return spread(table(spark, tables_dir, "stored_reviews"))
 
 
 def stop_words(spark: SparkSession, tables_dir: str) -> frozenset[str]:

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Text stages are CPU-heavy for their size: keep small shuffles spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
