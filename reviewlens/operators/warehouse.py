@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,14 +116,15 @@ class FactTable:
     append_dir: str
 
     def read(self) -> DataFrame:
-        paths = list(self.base_paths)
-        df = self.spark.read.schema(schemas.FACT_REVIEWS).parquet(*paths)
+        """Base tables plus every committed load (the load folders add no columns)."""
+        df = self.spark.read.schema(schemas.FACT_REVIEWS).parquet(*self.base_paths).select(*FACT_COLUMNS)
         try:
             added = self.spark.read.schema(schemas.FACT_REVIEWS).parquet(self.append_dir)
-            df = df.unionByName(added)
-        except Exception:
-            pass
-        return df.select(*FACT_COLUMNS)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+                raise
+            return df
+        return df.unionByName(added.select(*FACT_COLUMNS))
 
 
 def load_reviews(analyzed: DataFrame, banks: DataFrame, facts: FactTable, quarantine_dir: str,
