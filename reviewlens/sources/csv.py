@@ -9,6 +9,7 @@ null as an empty field, and literal texts such as N/A or null stay text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -27,13 +28,17 @@ WRITE_OPTIONS = {
     "dateFormat": DATE_FORMAT,
 }
 
+# Spark turns any field equal to nullValue into null, and a quoted empty field
+# reads as emptyValue; reading the latter as a marker keeps "" apart from null.
+EMPTY_MARKER = "\u0000\u0001empty\u0001\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": EMPTY_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": TIMESTAMP_FORMAT,
@@ -54,4 +59,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     the same way; one caveat of that style is that it cannot tell an empty
     string from a null unless empty strings are quoted.
     """
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields])
