@@ -6,7 +6,7 @@ import pytest
 
 from reviewlens.operators import ingest, sentiment
 from reviewlens.operators import warehouse as W
-from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, keywords, reports, warehouse
+from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, insights, keywords, reports, warehouse
 from reviewlens.session import work_dir
 from reviewlens.sources import csv
 from reviewlens.sources.tables import table_path
@@ -97,7 +97,8 @@ ODD = [
     (reports, "theme_distribution"), (reports, "sentiment_box_stats"), (reports, "bank_scorecard"),
     (reports, "pain_points"), (reports, "sentiment_share"), (keywords, "top_keywords"),
     (keywords, "theme_summary"), (enrich, "analyze_reviews"), (warehouse, "sink_reviews"),
-    (warehouse, "warehouse_summary"),
+    (warehouse, "warehouse_summary"), (insights, "reply_stats_by_bank"), (insights, "rating_by_app_version"),
+    (insights, "collection_lag_by_run"),
 ]
 
 
