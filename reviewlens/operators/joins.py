@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.session import parallelism
+
 # Largest side, in rows, that is ever forced into a broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -28,7 +30,11 @@ def spread(df: DataFrame) -> DataFrame:
     handful of tasks. Inputs that already have enough partitions are left
     alone, so on a large input this adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    cores = parallelism(df.sparkSession)
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewlens.session import parallelism
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 MIN_BUCKETS_PER_CORE = 4
 
@@ -29,7 +31,7 @@ def suggest_bucket_width(df: DataFrame, order_col: str, cap: int = DEFAULT_BUCKE
     lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
         return cap
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = parallelism(df.sparkSession)
     wanted = max(1, cores * MIN_BUCKETS_PER_CORE)
     return int(max(1, min(cap, (int(hi) - int(lo)) // wanted + 1)))
 
