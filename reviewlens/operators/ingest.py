@@ -1,34 +1,34 @@
 """Restartable collection: fetch runs are appended to the raw table batch by batch.
 
-Runs are numbered in ``started_at`` order (ties by run id) and cut into
-batches of ``runs_per_batch``; the cut is a pure function of the runs table,
-so a restart recomputes exactly the same batches. Each batch's rows are
-written to their own folder (overwritten on a retry) and only then is the
-batch recorded in the checkpoint table. A stop at any point therefore loses
+A run's batch is the number of the ``batch_span`` window its ``started_at``
+falls in, counted from a fixed origin, so batches follow start order and the
+cut is a pure function of each run: a restart recomputes exactly the same
+batches, and no window or sort over the runs table is needed. Each batch's
+rows are written to their own folder (overwritten on a retry) and only then is
+the batch recorded in the checkpoint table. A stop at any point therefore loses
 nothing and repeats nothing: an unrecorded batch is simply written again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.sources.feed import raw_reviews
 
 DELIVERING = ("ok", "partial")
 RAW_COLUMNS = [f.name for f in schemas.RAW_REVIEWS.fields]
+DAY_SECONDS = 86_400
 
 
-def run_batches(runs: DataFrame, runs_per_batch: int) -> DataFrame:
-    """(run_id, status, batch) for every fetch run.
-
-    The window spans the runs table, which holds one row per collection
-    request (thousands per day, not reviews).
-    """
-    w = Window.orderBy(F.col("started_at").asc_nulls_last(), F.col("run_id").asc())
-    return runs.select("run_id", "status", (
-        (F.row_number().over(w) - 1) / F.lit(runs_per_batch)).cast("long").alias("batch"))
+def run_batches(runs: DataFrame, batch_span_seconds: int = DAY_SECONDS, origin_seconds: int = 0) -> DataFrame:
+    """(run_id, status, batch): batch = index of the span that holds the run's start."""
+    micros = F.unix_micros("started_at") - F.lit(origin_seconds * 1_000_000)
+    span = F.lit(batch_span_seconds * 1_000_000)
+    batch = ((micros - F.pmod(micros, span)) / span).cast("long")
+    return runs.select("run_id", "status", batch.alias("batch"))
 
 
 def _done(spark: SparkSession, checkpoint_dir: str) -> set[int]:
@@ -39,29 +39,24 @@ def _done(spark: SparkSession, checkpoint_dir: str) -> set[int]:
 
 
 def ingest_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, registry: DataFrame, raw_dir: str,
-                checkpoint_dir: str, runs_per_batch: int = 64, max_batches: int | None = None) -> int:
+                checkpoint_dir: str, batch_span_seconds: int = DAY_SECONDS, max_batches: int | None = None) -> int:
     """Append pending batches of runs to ``raw_dir``; return how many were processed.
 
     ``max_batches`` stops early (as a scheduler slot or a failure would);
-    calling again resumes after the last recorded batch.
+    calling again resumes after the last recorded batch. Only the list of
+    batch numbers (one per span) reaches the driver.
     """
-    batches = run_batches(runs, runs_per_batch)
+    batches = run_batches(runs, batch_span_seconds)
     done = _done(spark, checkpoint_dir)
     pending = [r[0] for r in batches.select("batch").distinct().orderBy("batch").collect() if r[0] not in done]
     processed = 0
     for b in pending:
         if max_batches is not None and processed >= max_batches:
             break
-        ids = [r[0] for r in batches.where((F.col("batch") == b) & F.col("status").isin(*DELIVERING))
-               .select("run_id").collect()]
-        rows = raw_reviews(feed.where(F.col("run_id").isin(ids)), registry) if ids else None
-        path = f"{raw_dir.rstrip('/')}/batch={b}"
-        if rows is not None:
-            rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(path)
-        else:
-            spark.createDataFrame([], schemas.RAW_REVIEWS).write.mode("overwrite").parquet(path)
-        spark.createDataFrame([(int(b), len(ids))], "batch long, runs long").write.mode("append").parquet(
-            checkpoint_dir)
+        ids = batches.where((F.col("batch") == b) & F.col("status").isin(*DELIVERING)).select("run_id")
+        rows = raw_reviews(feed.join(broadcast_if_small(ids), "run_id", "left_semi"), registry)
+        rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/batch={b}")
+        spark.createDataFrame([(int(b),)], "batch long").write.mode("append").parquet(checkpoint_dir)
         processed += 1
     return processed
 

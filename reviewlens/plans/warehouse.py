@@ -77,7 +77,7 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3) -> DataFrame:
-    """Successive collections (groups of fetch runs) loaded one after another.
+    """Successive collections (equal spans of fetch-run start times) loaded one after another.
 
     Each collection is cleaned with ids numbered after the largest stored id,
     enriched, and loaded; reviews whose content key (a SHA-256 of the dedup
@@ -89,9 +89,9 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
     banks = _banks(spark, tables_dir)
     registry = inputs.table(spark, tables_dir, "app_registry")
     runs = inputs.table(spark, tables_dir, "fetch_runs")
-    n_runs = runs.count()
-    per = max(1, -(-n_runs // collections))
-    batches = run_batches(runs, per)
+    lo, hi = runs.agg(F.min(F.unix_seconds("started_at")), F.max(F.unix_seconds("started_at"))).first()
+    span = max(1, -(-(int(hi or 0) - int(lo or 0) + 1) // collections))
+    batches = run_batches(runs, span, origin_seconds=int(lo or 0))
     landed = inputs.table(spark, tables_dir, "feed_reviews")
     weights = inputs.weights(spark, tables_dir)
     report = []

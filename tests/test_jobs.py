@@ -41,10 +41,12 @@ def test_ingest_resumes_after_stops(spark, sf0001):
     registry = inputs.table(spark, sf0001, "app_registry")
     runs = inputs.table(spark, sf0001, "fetch_runs")
     args = (spark, landed, runs, registry, f"{base}/raw", f"{base}/ckpt")
-    assert ingest.ingest_runs(*args, runs_per_batch=3, max_batches=2) == 2
-    assert ingest.ingest_runs(*args, runs_per_batch=3, max_batches=1) == 1
-    ingest.ingest_runs(*args, runs_per_batch=3)
-    assert ingest.ingest_runs(*args, runs_per_batch=3) == 0
+    span = 3 * 86_400
+    assert ingest.run_batches(runs, span).select("batch").distinct().count() > 3
+    assert ingest.ingest_runs(*args, batch_span_seconds=span, max_batches=2) == 2
+    assert ingest.ingest_runs(*args, batch_span_seconds=span, max_batches=1) == 1
+    ingest.ingest_runs(*args, batch_span_seconds=span)
+    assert ingest.ingest_runs(*args, batch_span_seconds=span) == 0
     assert_same(ingest.read_raw(spark, f"{base}/raw"), sf0001, expected_sql("collect_feed"))
 
 
