@@ -31,6 +31,13 @@ def run_batches(runs: DataFrame, batch_span_seconds: int = DAY_SECONDS, origin_s
     return runs.select("run_id", "status", batch.alias("batch"))
 
 
+def span_for(runs: DataFrame, batches: int) -> tuple[int, int]:
+    """(span seconds, origin seconds) cutting the runs' start-time range into ``batches`` spans."""
+    lo, hi = runs.agg(F.min(F.unix_seconds("started_at")), F.max(F.unix_seconds("started_at"))).first()
+    lo, hi = int(lo or 0), int(hi or 0)
+    return max(1, -(-(hi - lo + 1) // max(1, batches))), lo
+
+
 def _done(spark: SparkSession, checkpoint_dir: str) -> set[int]:
     try:
         return {r[0] for r in spark.read.schema("batch long").parquet(checkpoint_dir).collect()}
@@ -39,14 +46,15 @@ def _done(spark: SparkSession, checkpoint_dir: str) -> set[int]:
 
 
 def ingest_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, registry: DataFrame, raw_dir: str,
-                checkpoint_dir: str, batch_span_seconds: int = DAY_SECONDS, max_batches: int | None = None) -> int:
+                checkpoint_dir: str, batch_span_seconds: int = DAY_SECONDS, max_batches: int | None = None,
+                origin_seconds: int = 0) -> int:
     """Append pending batches of runs to ``raw_dir``; return how many were processed.
 
     ``max_batches`` stops early (as a scheduler slot or a failure would);
     calling again resumes after the last recorded batch. Only the list of
     batch numbers (one per span) reaches the driver.
     """
-    batches = run_batches(runs, batch_span_seconds)
+    batches = run_batches(runs, batch_span_seconds, origin_seconds)
     done = _done(spark, checkpoint_dir)
     pending = [r[0] for r in batches.select("batch").distinct().orderBy("batch").collect() if r[0] not in done]
     processed = 0

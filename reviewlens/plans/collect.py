@@ -63,10 +63,16 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv.read_csv(spark, path, schemas.CLEANED_REVIEWS)
 
 
-def resume_feed_ingest(spark: SparkSession, tables_dir: str, batch_span_seconds: int = 7 * 86_400) -> DataFrame:
-    """Run-by-run collection into a fresh raw table (a week of runs per batch), resumable from its checkpoint."""
+def resume_feed_ingest(spark: SparkSession, tables_dir: str, batches: int = 8) -> DataFrame:
+    """Run-by-run collection into a fresh raw table, resumable from its checkpoint.
+
+    The runs' start-time range is cut into ``batches`` equal spans; a batch
+    holds every run that started in its span.
+    """
     base = work_dir(spark, "ingest")
     landed, registry = _feed_and_registry(spark, tables_dir)
     runs = inputs.table(spark, tables_dir, "fetch_runs")
-    ingest.ingest_runs(spark, landed, runs, registry, f"{base}/raw", f"{base}/checkpoint", batch_span_seconds)
+    span, origin = ingest.span_for(runs, batches)
+    ingest.ingest_runs(spark, landed, runs, registry, f"{base}/raw", f"{base}/checkpoint", span,
+                       origin_seconds=origin)
     return ingest.read_raw(spark, f"{base}/raw")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens import schemas
 from reviewlens.operators import warehouse as W
 from reviewlens.operators.cleaning import DEDUP_KEY, clean_reviews
-from reviewlens.operators.ingest import run_batches
+from reviewlens.operators.ingest import run_batches, span_for
 from reviewlens.plans import enrich, inputs
 from reviewlens.session import work_dir
 from reviewlens.sources.feed import raw_reviews
@@ -89,9 +89,8 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
     banks = _banks(spark, tables_dir)
     registry = inputs.table(spark, tables_dir, "app_registry")
     runs = inputs.table(spark, tables_dir, "fetch_runs")
-    lo, hi = runs.agg(F.min(F.unix_seconds("started_at")), F.max(F.unix_seconds("started_at"))).first()
-    span = max(1, -(-(int(hi or 0) - int(lo or 0) + 1) // collections))
-    batches = run_batches(runs, span, origin_seconds=int(lo or 0))
+    span, origin = span_for(runs, collections)
+    batches = run_batches(runs, span, origin_seconds=origin)
     landed = inputs.table(spark, tables_dir, "feed_reviews")
     weights = inputs.weights(spark, tables_dir)
     report = []
