@@ -23,6 +23,16 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def content_key() -> Column:
+    """SHA-256 of the dedup key (text, bank, rating, full timestamp to the microsecond).
+
+    Used where repeats must be recognised across separate runs, so the key
+    is stored instead of the rows; nulls are encoded by the JSON form.
+    """
+    parts = [F.col(c) if c != "date" else F.unix_micros("date").alias("date") for c in DEDUP_KEY]
+    return F.sha2(F.to_json(F.struct(*parts)), 256)
+
+
 def dedup_reviews(raw: DataFrame, key: Sequence[str] = DEDUP_KEY, order_col: str = "ingest_seq") -> DataFrame:
     """Keep the row with the lowest ``order_col`` of each group equal in ``key``.
 

@@ -11,11 +11,13 @@ nothing and repeats nothing: an unrecorded batch is simply written again.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
 from reviewlens.operators.joins import broadcast_if_small
+from reviewlens.session import is_missing_path
 from reviewlens.sources.feed import raw_reviews
 
 DELIVERING = ("ok", "partial")
@@ -41,7 +43,9 @@ def span_for(runs: DataFrame, batches: int) -> tuple[int, int]:
 def _done(spark: SparkSession, checkpoint_dir: str) -> set[int]:
     try:
         return {r[0] for r in spark.read.schema("batch long").parquet(checkpoint_dir).collect()}
-    except Exception:
+    except AnalysisException as exc:
+        if not is_missing_path(exc):
+            raise
         return set()
 
 

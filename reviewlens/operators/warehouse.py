@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reviewlens import schemas
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.reports import mean_half_away
+from reviewlens.session import is_missing_path
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_REVIEWS.fields]
 MAX_LABEL_LENGTH = 50
@@ -121,7 +122,7 @@ class FactTable:
         try:
             added = self.spark.read.schema(schemas.FACT_REVIEWS).parquet(self.append_dir)
         except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            if not is_missing_path(exc):
                 raise
             return df
         return df.unionByName(added.select(*FACT_COLUMNS))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
 from reviewlens.operators import warehouse as W
-from reviewlens.operators.cleaning import DEDUP_KEY, clean_reviews
+from reviewlens.operators.cleaning import clean_reviews, content_key
 from reviewlens.operators.ingest import run_batches, span_for
 from reviewlens.plans import enrich, inputs
-from reviewlens.session import work_dir
+from reviewlens.session import is_missing_path, work_dir
 from reviewlens.sources.feed import raw_reviews
 from reviewlens.sources.tables import table_path
 
@@ -98,14 +99,13 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
         ids = batches.where(F.col("batch") == b).select("run_id")
         feed_part = landed.join(F.broadcast(ids), "run_id", "left_semi")
         raw = raw_reviews(feed_part, registry)
-        key = F.sha2(F.to_json(F.struct(*[F.col(c) if c != "date" else F.unix_micros("date").alias("date")
-                                        for c in DEDUP_KEY])), 256)
-        raw = raw.withColumn("content_key", key)
+        raw = raw.withColumn("content_key", content_key())
         try:
-            seen = spark.read.parquet(keys_dir).select("content_key")
+            seen = spark.read.schema("review_id long, content_key string").parquet(keys_dir).select("content_key")
             raw = raw.join(seen, "content_key", "left_anti")
-        except Exception:
-            pass
+        except AnalysisException as exc:
+            if not is_missing_path(exc):
+                raise
         start = (facts.read().agg(F.max("review_id")).first()[0] or -1) + 1
         cleaned = clean_reviews(raw.drop("content_key"), start_id=start, keep_order_col=True)
         cleaned = cleaned.join(raw.select("ingest_seq", "content_key"), "ingest_seq").drop("ingest_seq")

@@ -78,3 +78,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def is_missing_path(exc: Exception) -> bool:
+    """True when a read failed only because the folder does not exist (yet)."""
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "Path does not exist" in text

@@ -18,6 +18,7 @@ Spark's own checkpoint (offsets and commits) lives in ``checkpoint/``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,19 +27,14 @@ from reviewlens import schemas
 from reviewlens.functions.complaints import is_complaint
 from reviewlens.functions.text import has_text
 from reviewlens.functions.themes import tag_themes
-from reviewlens.operators.cleaning import DEDUP_KEY, utc_day
+from reviewlens.operators.cleaning import content_key, utc_day
 from reviewlens.operators.sequence import assign_gap_free_ids
+from reviewlens.session import is_missing_path
 from reviewlens.sources.feed import raw_reviews
 
 CLEANED_COLUMNS = [f.name for f in schemas.CLEANED_REVIEWS.fields]
 
 
-def content_key() -> F.Column:
-    """SHA-256 of the dedup key (text, bank, rating, full timestamp); nulls are encoded."""
-    parts = [F.col(c) if c != "date" else F.unix_micros("date").alias("date") for c in DEDUP_KEY]
-    return F.sha2(F.to_json(F.struct(*parts)), 256)
-
-
 class ReviewStream:
     """State folders and the micro-batch function of the streaming cleaner."""
 
@@ -53,7 +49,9 @@ class ReviewStream:
     def _earlier(self, name: str, schema: str, batch_id: int) -> DataFrame:
         try:
             df = self.spark.read.schema(schema).parquet(self.path(name) + "/*")
-        except Exception:
+        except AnalysisException as exc:
+            if not is_missing_path(exc):
+                raise
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("_batch") < batch_id)
 
