@@ -54,3 +54,27 @@ def test_dedup_keeps_one_row_per_key(spark, rows):
     for i, t, r, d, _, _ in data:
         keys.setdefault((t, r, d), i)
     assert sorted(row["ingest_seq"] for row in out) == sorted(keys.values())
+
+
+def test_approx_box_stats_within_rank_tolerance(spark, sf001):
+    from reviewlens.plans import reports
+
+    stored = inputs.table(spark, sf001, "stored_reviews")
+    values = {}
+    for r in stored.where(F.col("rating").isNotNull() & F.col("normalized_sentiment").isNotNull()).select(
+            "rating", F.col("normalized_sentiment").cast("double").alias("v")).collect():
+        values.setdefault(r["rating"], []).append(r["v"])
+    got = {r["rating"]: r for r in reports.approx_box_stats(spark, sf001).collect()}
+    assert set(got) == set(values)
+    for rating, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        row = got[rating]
+        assert row["n"] == n
+        for p, q in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
+            ranks = [i for i, v in enumerate(vs) if v == q]
+            assert ranks and min(abs(i - p * (n - 1)) for i in ranks) <= 0.01 * n
+        iqr = row["q3"] - row["q1"]
+        inside = [v for v in vs if row["q1"] - 1.5 * iqr <= v <= row["q3"] + 1.5 * iqr]
+        assert (row["lower_whisker"], row["upper_whisker"]) == (min(inside), max(inside))
+        assert row["outliers"] == n - len(inside)
