@@ -8,6 +8,8 @@ so a stop at any point followed by a restart neither loses nor repeats rows:
 * ``keys/`` — content keys (SHA-256 of the dedup key) of every surviving
   review, the dedup state across batches;
 * ``cleaned/`` — cleaned rows, ids continuing without gaps;
+* ``sizes/`` — rows cleaned per batch (one tiny row each), from which the next
+  batch's first id is summed without rescanning the cleaned history;
 * ``complaint_deltas/``, ``theme_deltas/`` — per-batch counts per bank (and
   theme combination), tiny tables;
 * ``complaint_counts/``, ``theme_distribution/`` — the complete tables,
@@ -63,7 +65,8 @@ class ReviewStream:
             c for c in raw.columns if c not in ("ingest_seq", "content_key")])).alias("f"))
         new = firsts.join(seen, "content_key", "left_anti").select("content_key", "f.*")
         new = new.persist()
-        start = self._earlier("cleaned", "review_id long, _batch long", batch_id).count()
+        sizes = self._earlier("sizes", "rows long, _batch long", batch_id)
+        start = int(sizes.agg(F.sum("rows")).first()[0] or 0)
         numbered = assign_gap_free_ids(new.withColumn("date", utc_day("date")).withColumnRenamed(
             "review_text", "review"), ["ingest_seq"], "review_id", start=start)
         numbered = numbered.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
@@ -76,6 +79,8 @@ class ReviewStream:
         numbered.groupBy("bank", tag_themes("review").alias("identified_theme")).agg(
             F.count(F.lit(1)).alias("reviews")).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
             "overwrite").parquet(self.path("theme_deltas", batch_id))
+        self.spark.createDataFrame([(numbered.count(), batch_id)], "rows long, _batch long").write.mode(
+            "overwrite").parquet(self.path("sizes", batch_id))
         numbered.unpersist()
         new.unpersist()
         self._complete_tables(batch_id)
