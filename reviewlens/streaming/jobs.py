@@ -8,12 +8,13 @@ so a stop at any point followed by a restart neither loses nor repeats rows:
 * ``keys/`` — content keys (SHA-256 of the dedup key) of every surviving
   review, the dedup state across batches;
 * ``cleaned/`` — cleaned rows, ids continuing without gaps;
-* ``sizes/`` — rows cleaned per batch (one tiny row each), from which the next
-  batch's first id is summed without rescanning the cleaned history;
-* ``complaint_deltas/``, ``theme_deltas/`` — per-batch counts per bank (and
-  theme combination), tiny tables;
+* ``sizes/`` — rows cleaned up to and including each batch (one tiny row), the
+  next batch's first id, read without rescanning the cleaned history;
+* ``complaint_totals/``, ``theme_totals/`` — running counts per bank (and
+  theme combination) after each batch: the previous batch's totals plus this
+  batch's counts, so a batch never rereads the whole history;
 * ``complaint_counts/``, ``theme_distribution/`` — the complete tables,
-  rewritten from the deltas after every batch (complete output mode).
+  rewritten from the latest totals after every batch (complete output mode).
 
 Spark's own checkpoint (offsets and commits) lives in ``checkpoint/``.
 """
@@ -65,39 +66,55 @@ class ReviewStream:
             c for c in raw.columns if c not in ("ingest_seq", "content_key")])).alias("f"))
         new = firsts.join(seen, "content_key", "left_anti").select("content_key", "f.*")
         new = new.persist()
-        sizes = self._earlier("sizes", "rows long, _batch long", batch_id)
-        start = int(sizes.agg(F.sum("rows")).first()[0] or 0)
+        prev_sizes = self._previous("sizes", "rows long, _batch long", batch_id)
+        start = int(prev_sizes.agg(F.sum("rows")).first()[0] or 0)
         numbered = assign_gap_free_ids(new.withColumn("date", utc_day("date")).withColumnRenamed(
             "review_text", "review"), ["ingest_seq"], "review_id", start=start)
         numbered = numbered.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
         numbered.select("content_key", "_batch").write.mode("overwrite").parquet(self.path("keys", batch_id))
         numbered.select(*CLEANED_COLUMNS, "_batch").write.mode("overwrite").parquet(
             self.path("cleaned", batch_id))
-        numbered.groupBy("bank").agg(F.count_if(is_complaint("review", "rating")).alias("complaints")).withColumn(
-            "_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            self.path("complaint_deltas", batch_id))
-        numbered.groupBy("bank", tag_themes("review").alias("identified_theme")).agg(
-            F.count(F.lit(1)).alias("reviews")).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode(
-            "overwrite").parquet(self.path("theme_deltas", batch_id))
-        self.spark.createDataFrame([(numbered.count(), batch_id)], "rows long, _batch long").write.mode(
+        complaints = numbered.groupBy("bank").agg(
+            F.count_if(is_complaint("review", "rating")).cast("long").alias("n"))
+        combos = numbered.groupBy("bank", tag_themes("review").alias("identified_theme")).agg(
+            F.count(F.lit(1)).cast("long").alias("n"))
+        complaint_totals = self._running("complaint_totals", complaints, ["bank"], batch_id)
+        theme_totals = self._running("theme_totals", combos, ["bank", "identified_theme"], batch_id)
+        self.spark.createDataFrame([(start + numbered.count(), batch_id)], "rows long, _batch long").write.mode(
             "overwrite").parquet(self.path("sizes", batch_id))
         numbered.unpersist()
         new.unpersist()
-        self._complete_tables(batch_id)
+        self._complete_tables(complaint_totals, theme_totals)
 
-    def _complete_tables(self, batch_id: int) -> None:
-        deltas = self._earlier("complaint_deltas", "bank string, complaints long, _batch long", batch_id + 1)
-        per_bank = deltas.groupBy("bank").agg(F.sum("complaints").cast("long").alias("complaints"))
-        counts = per_bank.rollup("bank").agg(F.sum("complaints").cast("long").alias("complaints"),
-                                             F.grouping("bank").alias("g"))
+    def _previous(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """The state written by batch ``batch_id - 1`` (empty before the first batch)."""
+        if batch_id == 0:
+            return self.spark.createDataFrame([], schema)
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name, batch_id - 1))
+        except AnalysisException as exc:
+            if is_missing_path(exc):
+                raise RuntimeError(f"state {name} of batch {batch_id - 1} is missing; cannot continue") from exc
+            raise
+
+    def _running(self, name: str, counts: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+        """Totals after this batch = totals after the previous batch + this batch's counts."""
+        schema = ", ".join(f"{k} string" for k in keys) + ", n long, _batch long"
+        prev = self._previous(name, schema, batch_id).select(*keys, "n")
+        totals = prev.unionByName(counts.select(*keys, "n")).groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
+        path = self.path(name, batch_id)
+        totals.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(schema).parquet(path).select(*keys, "n")
+
+    def _complete_tables(self, complaint_totals: DataFrame, theme_totals: DataFrame) -> None:
+        counts = complaint_totals.rollup("bank").agg(F.sum("n").cast("long").alias("complaints"),
+                                                     F.grouping("bank").alias("g"))
         counts.select(F.when(F.col("g") == 0, F.col("bank")).alias("bank"), (F.col("g") == 1).alias("is_total"),
                       "complaints").write.mode("overwrite").parquet(self.path("complaint_counts"))
-        themes = self._earlier("theme_deltas", "bank string, identified_theme string, reviews long, _batch long",
-                               batch_id + 1)
-        combos = themes.groupBy("bank", "identified_theme").agg(F.sum("reviews").cast("long").alias("reviews"))
-        total = F.sum("reviews").over(Window.partitionBy("bank"))
-        pct = F.rint(F.col("reviews").cast("double") / total.cast("double") * F.lit(100.0) * F.lit(10.0)) / 10.0
-        combos.withColumn("pct", pct).write.mode("overwrite").parquet(self.path("theme_distribution"))
+        total = F.sum("n").over(Window.partitionBy("bank"))
+        pct = F.rint(F.col("n").cast("double") / total.cast("double") * F.lit(100.0) * F.lit(10.0)) / 10.0
+        theme_totals.select("bank", "identified_theme", F.col("n").alias("reviews"), pct.alias("pct")).write.mode(
+            "overwrite").parquet(self.path("theme_distribution"))
 
     def run(self, landing_dir: str, files_per_trigger: int = 1, max_batches: int | None = None) -> None:
         """Process every landed file not yet processed (available-now trigger).
