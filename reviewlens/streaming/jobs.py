@@ -31,6 +31,7 @@ from reviewlens.functions.complaints import is_complaint
 from reviewlens.functions.text import has_text
 from reviewlens.functions.themes import tag_themes
 from reviewlens.operators.cleaning import content_key, utc_day
+from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.sequence import assign_gap_free_ids
 from reviewlens.session import is_missing_path
 from reviewlens.sources.feed import raw_reviews
@@ -61,9 +62,12 @@ class ReviewStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raw = raw_reviews(batch, self.registry).where(has_text("review_text"))
         raw = raw.withColumn("content_key", content_key())
-        seen = self._earlier("keys", "content_key string, _batch long", batch_id).select("content_key")
         firsts = raw.groupBy("content_key").agg(F.min(F.struct("ingest_seq", *[
-            c for c in raw.columns if c not in ("ingest_seq", "content_key")])).alias("f"))
+            c for c in raw.columns if c not in ("ingest_seq", "content_key")])).alias("f")).persist()
+        # The batch's keys (bounded by the trigger size, and checked) are broadcast,
+        # so the key history is only scanned for matches, never shuffled.
+        history = self._earlier("keys", "content_key string, _batch long", batch_id).select("content_key")
+        seen = history.join(broadcast_if_small(firsts.select("content_key")), "content_key", "left_semi")
         new = firsts.join(seen, "content_key", "left_anti").select("content_key", "f.*")
         new = new.persist()
         prev_sizes = self._previous("sizes", "rows long, _batch long", batch_id)
@@ -84,6 +88,7 @@ class ReviewStream:
             "overwrite").parquet(self.path("sizes", batch_id))
         numbered.unpersist()
         new.unpersist()
+        firsts.unpersist()
         self._complete_tables(complaint_totals, theme_totals)
 
     def _previous(self, name: str, schema: str, batch_id: int) -> DataFrame:
