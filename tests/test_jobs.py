@@ -121,3 +121,15 @@ def test_plans_use_no_python_worker_outside_inference(spark, sf0001, query):
 def test_model_inference_uses_arrow_batches(spark, sf0001):
     plan = enrich.score_sentiment_model(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan
+
+
+def test_incremental_load_numbers_after_stored_ids(spark, sf0001):
+    report = sorted(warehouse.incremental_load(spark, sf0001, collections=2).collect(), key=lambda r: r[0])
+    stored_max = inputs.table(spark, sf0001, "stored_reviews").agg({"review_id": "max"}).first()[0]
+    assert [r["collection"] for r in report] == [0, 1]
+    assert report[0]["first_review_id"] == stored_max + 1
+    # Ids of unmatched or rejected rows are not stored, so the next start may leave room for them.
+    assert report[1]["first_review_id"] >= report[0]["first_review_id"] + report[0]["inserted"]
+    for r in report:
+        assert min(r["unmatched_bank"], r["rejected"], r["skipped"], r["inserted"]) >= 0
+        assert r["skipped"] == 0
