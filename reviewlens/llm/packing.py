@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.tokens import WordEncoder
+from reviewlens.llm.tokens import word_encoder
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                 "token_ids binary")
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "token_ids"])
 
         for batch in batches:
-            encoder = encoder or WordEncoder(tokenizer_file)
+            encoder = encoder or word_encoder(tokenizer_file)
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
                 keys += part.column(0).to_pylist()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.storage import filesystem, unique_name
-from reviewlens.llm.tokens import WordEncoder
+from reviewlens.llm.tokens import word_encoder
 
 INDEX_SCHEMA = "doc_id long, shard int, file string, width int, offset long, length long, shard_start long, n_tokens long"
 RECORD_SCHEMA = "doc_id long, shard int, shard_start long, token_ids binary"
@@ -69,7 +69,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
         try:
             for batch in batches:
                 if out is None:
-                    encoder = WordEncoder(tokenizer_file)
+                    encoder = word_encoder(tokenizer_file)
                     width = 2 if max(encoder.vocabulary - 1, end_id) < 1 << 16 else 4
                     target, path = filesystem(folder)
                     out = target.open_output_stream(f"{path}/{name}")

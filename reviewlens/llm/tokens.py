@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from functools import lru_cache
 
 import numpy as np
 
 # A space inside a run of white space does not start a new pre-token, so a text
 # that has one is encoded in one piece.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-CACHE_WORDS = 400_000
+# Where a word ends besides at a space: at a full stop or comma before white space, and at a line break between words.
+WORD_END = re.compile(r"(?<=[^\W_])[.,](?=\s)|(?<=\S)\n(?=\S)")
+CACHE_WORDS = 600_000  # about 130 MB
+LONGEST_WORD = 64  # characters of a word worth remembering
 
 
 class WordEncoder:
@@ -28,35 +33,37 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
     @property
     def vocabulary(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in encoded]
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text (null counts as empty) followed by ``end_id``."""
-        if len(self._known) > CACHE_WORDS:
-            self._known.clear()
-        known, split = self._known, []
+        known, end, split = self._known, array("I", [end_id]).tobytes(), []
         for text in texts:
             text = text or ""
-            if INNER_SPACE.search(text):
-                split.append(None)
-                continue
-            first, *rest = text.split(" ")
-            split.append([first, *(" " + w for w in rest)])
-        new = list({w for words in split if words for w in words if w not in known})
-        known.update(zip(new, map(tuple, self._encode(new))))
-        out = []
-        for text, words in zip(texts, split):
-            if words is None:
-                ids = self._encode([text])[0]
+            if "\0" in text or INNER_SPACE.search(text):
+                split.append([text])
             else:
-                ids = [i for w in words for i in known[w]]
-            ids.append(end_id)
-            out.append(np.array(ids, dtype=np.uint32))
+                split.append(WORD_END.sub("\0\\g<0>\0", text).replace(" ", "\0 ").split("\0"))
+        new = list({w for words in split for w in words if w not in known})
+        known.update(zip(new, self._encode(new)))
+        out = [np.frombuffer(b"".join([known[w] for w in words]) + end, np.uintc) for words in split]
+        # Once the cache is full it keeps the words it met first, which are the commonest.
+        full = len(known) > CACHE_WORDS
+        for word in new:
+            if full or len(word) > LONGEST_WORD:
+                del known[word]
         return out
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_file)
