@@ -31,6 +31,20 @@ def reply_stats_by_bank(rows: DataFrame) -> DataFrame:
         F.avg(F.when(timed, hours)).alias("avg_reply_hours"))
 
 
+def reply_delay_percentiles(rows: DataFrame) -> DataFrame:
+    """Per bank: replies, and the median and 90th percentile of the hours from review to reply.
+
+    Deliveries of one reply count once. A reply older than the review answers an
+    earlier version of it and is left out. The percentiles are approximate, to a
+    ten-thousandth of the replies in rank, so memory doesn't grow with their number.
+    """
+    timed = rows.where(F.col("replied_at") >= F.col("at"))
+    once = timed.select("bank", "app_id", "review_uid", "at", "replied_at").distinct()
+    hours = (F.unix_micros("replied_at") - F.unix_micros("at")).cast("double") / F.lit(3.6e9)
+    found = once.groupBy("bank").agg(F.count(F.lit(1)).alias("replies"), F.percentile_approx(hours, [0.5, 0.9], 10_000).alias("q"))
+    return found.select("bank", "replies", F.col("q")[0].alias("median_hours"), F.col("q")[1].alias("p90_hours"))
+
+
 def rating_by_app_version(rows: DataFrame) -> DataFrame:
     """Per app and version: reviews, mean star rating (2 places, halves away from zero), low ratings."""
     return rows.groupBy("app_id", "app_version").agg(

@@ -20,7 +20,7 @@ from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.session import is_missing_path
 from reviewlens.sources.feed import raw_reviews
 
-DELIVERING = ("ok", "partial")
+UNDELIVERED = ("error", "empty")  # runs that brought no rows
 RAW_COLUMNS = [f.name for f in schemas.RAW_REVIEWS.fields]
 DAY_SECONDS = 86_400
 
@@ -65,7 +65,7 @@ def ingest_runs(spark: SparkSession, feed: DataFrame, runs: DataFrame, registry:
     for b in pending:
         if max_batches is not None and processed >= max_batches:
             break
-        ids = batches.where((F.col("batch") == b) & F.col("status").isin(*DELIVERING)).select("run_id")
+        ids = batches.where((F.col("batch") == b) & ~F.coalesce(F.col("status").isin(*UNDELIVERED), F.lit(False))).select("run_id")
         rows = raw_reviews(feed.join(broadcast_if_small(ids), "run_id", "left_semi"), registry)
         rows.select(*RAW_COLUMNS).write.mode("overwrite").parquet(f"{raw_dir.rstrip('/')}/batch={b}")
         spark.createDataFrame([(int(b),)], "batch long").write.mode("append").parquet(checkpoint_dir)

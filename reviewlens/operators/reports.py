@@ -51,7 +51,7 @@ def sentiment_share(df: DataFrame, group_col: str = "bank", col: str = "final_se
 
 
 def _whiskers(values: DataFrame, quartiles: DataFrame, key: str) -> DataFrame:
-    """Whiskers and outlier counts given per-group quartiles, in one pass.
+    """Whiskers and outlier counts from the counted values and each group's quartiles.
 
     The lower whisker is the smallest value inside the lower fence, so the
     values below it are exactly those below the fence (likewise above). The
@@ -66,7 +66,7 @@ def _whiskers(values: DataFrame, quartiles: DataFrame, key: str) -> DataFrame:
     return j.groupBy(key, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),
         F.max(F.when(v <= hi_fence, v)).alias("upper_whisker"),
-        F.count_if((v < lo_fence) | (v > hi_fence)).cast("long").alias("outliers"))
+        F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col("c")).otherwise(0)).cast("long").alias("outliers"))
 
 
 def _box_values(df: DataFrame, key: str, value_col: str) -> DataFrame:
@@ -74,17 +74,22 @@ def _box_values(df: DataFrame, key: str, value_col: str) -> DataFrame:
         key, F.col(value_col).cast("double").alias("v"))
 
 
+def _counted(values: DataFrame, key: str) -> DataFrame:
+    """Distinct values per group with their counts, so few rows are shuffled however many there are."""
+    return values.groupBy(key, "v").agg(F.count(F.lit(1)).alias("c"))
+
+
 def sentiment_box_stats(df: DataFrame, key: str = "rating", value_col: str = "normalized_sentiment") -> DataFrame:
     """Exact box-plot statistics per group (linear-interpolation quartiles).
 
-    ``percentile`` keeps one counter per distinct value in each group; stored
-    scores are DECIMAL(5,4), so a group never holds more than 20,001 of them.
+    Rows are first counted per group and value; stored scores are DECIMAL(5,4),
+    so a group never holds more than 20,001 of them.
     Use :func:`approx_box_stats` for unbounded value domains.
     """
-    values = _box_values(df, key, value_col)
+    values = _counted(_box_values(df, key, value_col), key)
     q = values.groupBy(key).agg(
-        F.count(F.lit(1)).cast("long").alias("n"),
-        F.percentile(F.col("v"), F.array(*[F.lit(p) for p in QUARTILES])).alias("qs"))
+        F.sum("c").cast("long").alias("n"),
+        F.percentile(F.col("v"), F.array(*[F.lit(p) for p in QUARTILES]), F.col("c")).alias("qs"))
     q = q.select(key, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
     return _box_order(_whiskers(values, q, key), key)
 
@@ -97,7 +102,7 @@ def approx_box_stats(df: DataFrame, key: str = "rating", value_col: str = "norma
         F.count(F.lit(1)).cast("long").alias("n"),
         F.percentile_approx("v", list(QUARTILES), accuracy).alias("qs"))
     q = q.select(key, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"))
-    return _box_order(_whiskers(values, q, key), key)
+    return _box_order(_whiskers(_counted(values, key), q, key), key)
 
 
 def _box_order(df: DataFrame, key: str) -> DataFrame:
@@ -111,11 +116,11 @@ def filter_complaints(df: DataFrame, text_col: str = "review_text") -> DataFrame
 def complaint_counts(df: DataFrame, text_col: str = "review_text", group_col: str = "bank") -> DataFrame:
     """Complaints per group (0 when none) plus one total row; empty input, no rows.
 
-    The rollup computes groups and the total in one aggregation.
+    Each text is tested once; the rollup runs over the groups' counts.
     """
-    flag = is_complaint(text_col, "rating")
-    out = df.rollup(group_col).agg(
-        F.count_if(flag).cast("long").alias("complaints"),
+    counts = df.groupBy(group_col).agg(F.count_if(is_complaint(text_col, "rating")).alias("n"))
+    out = counts.rollup(group_col).agg(
+        F.sum("n").cast("long").alias("complaints"),
         F.grouping(group_col).alias("g"))
     return out.select(
         F.when(F.col("g") == 1, F.lit(None).cast("string")).otherwise(F.col(group_col)).alias(group_col),

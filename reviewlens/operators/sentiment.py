@@ -1,24 +1,23 @@
-"""Sentiment scoring: a native lexicon scorer and a batch-inference adapter.
+"""Sentiment scoring: a lexicon scorer and a trained text classifier.
 
 Both return ``sentiment_label`` (POSITIVE/NEGATIVE) and ``sentiment_score``
-(the winning label's probability, 0.5..1). The lexicon scorer is a native
-expression; the model path streams Arrow batches through a caller-supplied
-predictor that is built once per Python worker.
+(the winning label's probability, 0.5..1), and both run inside Spark's own
+expressions.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping
 
-import pandas as pd
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import sentiment as S
-from reviewlens.functions.text import SPLIT_WORDS, WS, lexicon_tokens
-
-Predictor = Callable[[Sequence[str]], Sequence[tuple[str, float]]]
+from reviewlens.functions.text import lexicon_tokens
 
 
 def lexicon_sentiment(df: DataFrame, weights: Mapping[str, float], text_col: str = "review") -> DataFrame:
@@ -41,114 +40,30 @@ def add_sentiment_columns(df: DataFrame) -> DataFrame:
               .withColumn("final_sentiment", S.sentiment_class("normalized_sentiment")))
 
 
-# ---------------------------------------------------------------------------
-# Model inference
+MAX_TRAINING_ROWS = 200_000
 
 
-class LexiconClassifier:
-    """A bag-of-words logistic classifier with fixed word weights.
+def train_sentiment_model(stored: DataFrame, text_col: str = "review_text", max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
+    """Fit a binary text classifier on stored reviews labelled POSITIVE or NEGATIVE.
 
-    Usable wherever a pretrained binary text classifier is expected; it
-    tokenizes exactly as the native lexicon scorer, so both paths agree.
+    Word counts are hashed into a fixed number of features, so the vocabulary may
+    grow without limit. Training uses at most ``max_rows`` reviews, the first in a
+    random but fixed order.
     """
+    known = stored.where(F.col("sentiment_label").isin(S.POSITIVE_LABEL, S.NEGATIVE_LABEL) & F.col(text_col).isNotNull())
+    chosen = known.select(lexicon_tokens(text_col).alias("tokens"), (F.col("sentiment_label") == S.POSITIVE_LABEL).cast("double").alias("label"),
+                          F.xxhash64(text_col, "review_id").alias("draw")).orderBy("draw").limit(max_rows)
+    stages = [HashingTF(inputCol="tokens", outputCol="counts", numFeatures=1 << 16, binary=True),
+              LogisticRegression(featuresCol="counts", labelCol="label", probabilityCol="chances", regParam=0.01, maxIter=30)]
+    return Pipeline(stages=stages).fit(chosen)
 
-    def __init__(self, weights: Mapping[str, float], max_tokens: int | None = None):
-        self.weights = dict(weights)
-        self.max_tokens = max_tokens
-        self._pattern = None
-
-    def _tokens(self, text: str) -> list[str]:
-        import regex
-
-        if self._pattern is None:
-            self._pattern = (
-                regex.compile(f"(?:http|www|@|#)[^{WS}]+"),
-                regex.compile(f"[^\\p{{L}}\\p{{N}}_{WS}]"),
-                regex.compile(f"[^{WS}]+"),
-            )
-        links, punct, token = self._pattern
-        words = token.findall(punct.sub("", links.sub("", text.lower())))
-        out: list[str] = []
-        for w in words:
-            out.extend(SPLIT_WORDS.get(w, (w,)))
-        return out[: self.max_tokens] if self.max_tokens else out
-
-    def __call__(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        result = []
-        for t in texts:
-            z = sum(self.weights.get(w, 0.0) for w in self._tokens(t))
-            p = 1.0 / (1.0 + math.exp(-z))
-            result.append(("POSITIVE" if p >= 0.5 else "NEGATIVE", max(p, 1.0 - p)))
-        return result
-
-
-class OnnxTextClassifier:
-    """Binary text classifier exported to ONNX, with a Hugging Face tokenizer file.
-
-    Inputs longer than ``max_length`` tokens are truncated, so long reviews
-    never fail inference. ``labels`` maps output index to label name.
-    """
 
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512,
-                 labels: Sequence[str] = ("NEGATIVE", "POSITIVE")):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.max_length = max_length
-        self.labels = tuple(labels)
-        self._session = None
-        self._tokenizer = None
-
-    def _load(self):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        self._tokenizer.enable_truncation(self.max_length)
-        self._tokenizer.enable_padding()
-        self._session = onnxruntime.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
-
-    def __call__(self, texts: Sequence[str]) -> list[tuple[str, float]]:
-        import numpy as np
-
-        if self._session is None:
-            self._load()
-        enc = self._tokenizer.encode_batch(list(texts))
-        feeds = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-                 "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64)}
-        names = {i.name for i in self._session.get_inputs()}
-        logits = self._session.run(None, {k: v for k, v in feeds.items() if k in names})[0]
-        exp = np.exp(logits - logits.max(axis=1, keepdims=True))
-        prob = exp / exp.sum(axis=1, keepdims=True)
-        best = prob.argmax(axis=1)
-        return [(self.labels[i], float(prob[j, i])) for j, i in enumerate(best)]
-
-
-_MODELS: dict[int, Predictor] = {}
-
-
-def model_sentiment(df: DataFrame, predictor_factory: Callable[[], Predictor], text_col: str = "review",
-                    batch_size: int = 64) -> DataFrame:
-    """Add sentiment_label and sentiment_score from a batch predictor.
-
-    The factory runs once per Python worker; rows arrive as Arrow batches and
-    are scored ``batch_size`` texts at a time. Null text gives null results.
+def model_sentiment(df: DataFrame, model: PipelineModel, text_col: str = "review") -> DataFrame:
+    """Add sentiment_label and sentiment_score from a fitted classifier.
+
+    Texts of any length are scored whole; a null text gives a null label and score.
     """
-    key = id(predictor_factory)
-
-    @F.pandas_udf("sentiment_label string, sentiment_score double")
-    def infer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = _MODELS.get(key)
-        if model is None:
-            model = _MODELS[key] = predictor_factory()
-        for texts in batches:
-            labels: list = [None] * len(texts)
-            scores: list = [None] * len(texts)
-            idx = [i for i, t in enumerate(texts) if t is not None and not (isinstance(t, float))]
-            for lo in range(0, len(idx), batch_size):
-                part = idx[lo:lo + batch_size]
-                for i, (lab, sc) in zip(part, model([texts.iloc[i] for i in part])):
-                    labels[i], scores[i] = lab, float(sc)
-            yield pd.DataFrame({"sentiment_label": labels, "sentiment_score": scores})
-
-    return df.withColumn("__model", infer(F.col(text_col))).select(
-        *df.columns, F.col("__model.sentiment_label"), F.col("__model.sentiment_score"))
+    scored = model.transform(df.withColumn("tokens", lexicon_tokens(text_col)))
+    positive, has = vector_to_array("chances")[1], F.col(text_col).isNotNull()
+    return scored.select(*df.columns, F.when(has, S.label_from_probability(positive)).alias("sentiment_label"),
+                         F.when(has, S.score_from_probability(positive)).alias("sentiment_score"))

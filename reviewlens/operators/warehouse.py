@@ -164,6 +164,11 @@ def load_reviews(analyzed: DataFrame, banks: DataFrame, facts: FactTable, quaran
     return spark.createDataFrame(result, "outcome string, rows long")
 
 
+def lookup_names(facts: DataFrame, banks: DataFrame) -> DataFrame:
+    """Fact rows with the name of their bank; rows without a known bank are dropped."""
+    return facts.join(broadcast_if_small(banks.select("bank_id", "bank_name")), "bank_id", "inner")
+
+
 def join_reviews_banks(facts: DataFrame, banks: DataFrame) -> DataFrame:
     dim = broadcast_if_small(banks.select("bank_id", "bank_name"))
     return facts.join(dim, "bank_id", "inner").select("review_id", "bank_id", "bank_name", "rating")

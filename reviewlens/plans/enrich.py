@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +19,14 @@ ANALYZED_COLUMNS = [f.name for f in schemas.ANALYZED_REVIEWS.fields]
 
 
 def analyze(cleaned: DataFrame, weights: dict[str, float] | None = None,
-            predictor_factory: Callable | None = None) -> DataFrame:
+            model: PipelineModel | None = None) -> DataFrame:
     """Add label, score, signed score, class and themes to cleaned reviews.
 
-    With ``predictor_factory`` the label and score come from that model
-    (Arrow batches, one model per worker); otherwise from the word weights.
+    With ``model`` the label and score come from that classifier, otherwise
+    from the word weights.
     """
-    if predictor_factory is not None:
-        scored = sentiment_ops.model_sentiment(cleaned, predictor_factory, "review")
+    if model is not None:
+        scored = sentiment_ops.model_sentiment(cleaned, model, "review")
     else:
         scored = sentiment_ops.lexicon_sentiment(cleaned, weights or {}, "review").drop("z")
     out = sentiment_ops.add_sentiment_columns(scored).withColumn("identified_theme", theme_fns.tag_themes("review"))
@@ -38,10 +37,10 @@ def analyzed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyze(inputs.cleaned(spark, tables_dir), inputs.weights(spark, tables_dir))
 
 
-def analyze_reviews(spark: SparkSession, tables_dir: str, predictor_factory: Callable | None = None) -> DataFrame:
+def analyze_reviews(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """Enrichment job: write the analyzed table and its theme summary."""
     out_dir = work_dir(spark, "enrich")
-    rows = analyze(inputs.cleaned(spark, tables_dir), inputs.weights(spark, tables_dir), predictor_factory)
+    rows = analyze(inputs.cleaned(spark, tables_dir), inputs.weights(spark, tables_dir), model)
     rows.write.mode("overwrite").parquet(f"{out_dir}/analyzed_reviews")
     stored = spark.read.schema(schemas.ANALYZED_REVIEWS).parquet(f"{out_dir}/analyzed_reviews")
     summary = theme_summary(stored, inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir),
@@ -51,27 +50,15 @@ def analyze_reviews(spark: SparkSession, tables_dir: str, predictor_factory: Cal
 
 
 def score_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Batch inference over the stored reviews through the model adapter.
-
-    The classifier here is the bag-of-words model built from the lexicon
-    table; any predictor factory (for example an ONNX export) plugs in the
-    same way.
-    """
-    weights = inputs.weights(spark, tables_dir)
-    factory = _LexiconFactory(weights)
-    stored = inputs.stored(spark, tables_dir).select("review_id", "review_text")
-    return sentiment_ops.model_sentiment(stored, factory, "review_text").select(
+    """Train a classifier on the labelled stored reviews, save it, and score every stored review."""
+    stored = inputs.stored(spark, tables_dir)
+    path = work_dir(spark, "sentiment-model") + "/model"
+    sentiment_ops.train_sentiment_model(stored).write().save(path)
+    model = PipelineModel.load(path)
+    return sentiment_ops.model_sentiment(stored.select("review_id", "review_text"), model, "review_text").select(
         "review_id", "sentiment_label", "sentiment_score")
 
 
-class _LexiconFactory:
-    def __init__(self, weights: dict[str, float]):
-        self.weights = weights
-
-    def __call__(self):
-        return sentiment_ops.LexiconClassifier(self.weights)
-
-
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = inputs.stored(spark, tables_dir).select("review_id", "review_text")
     return sentiment_ops.lexicon_sentiment(stored, inputs.weights(spark, tables_dir), "review_text").select(

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewlens.operators import feed_insights as FI
+from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import inputs
 from reviewlens.sources.feed import in_registry_locale
 
@@ -19,6 +21,13 @@ def reply_stats_by_bank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FI.reply_stats_by_bank(_registered(spark, tables_dir))
 
 
+def reply_delay_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long reviewers wait for an answer: typical and slow replies per bank, in any locale."""
+    banks = inputs.table(spark, tables_dir, "app_registry").select("app_id", F.col("bank_name").alias("bank"))
+    feed = inputs.table(spark, tables_dir, "feed_reviews").select("app_id", "review_uid", "at", "replied_at")
+    return FI.reply_delay_percentiles(feed.join(broadcast_if_small(banks), "app_id"))
+
+
 def rating_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings per app release, to spot versions that hurt ratings."""
     return FI.rating_by_app_version(_registered(spark, tables_dir))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
 from reviewlens.operators import warehouse as W
-from reviewlens.operators.cleaning import clean_reviews, content_key
+from reviewlens.operators.cleaning import clean_reviews, utc_day
 from reviewlens.operators.ingest import run_batches, span_for
+from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import enrich, inputs
-from reviewlens.session import is_missing_path, work_dir
+from reviewlens.session import work_dir
 from reviewlens.sources.feed import raw_reviews
 from reviewlens.sources.tables import table_path
 
@@ -77,16 +77,28 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table
 
 
+def skip_stored_content(raw: DataFrame, stored: DataFrame, banks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw reviews that are new, and those whose text, bank, rating and UTC day are stored already."""
+    def key(text: str, bank: str, rating: str, day: F.Column) -> F.Column:
+        parts = [F.col(text).alias("t"), F.col(bank).alias("b"), F.col(rating).alias("r"), day.cast("string").alias("d")]
+        return F.sha2(F.to_json(F.struct(*parts)), 256).alias("content_key")
+
+    known = W.lookup_names(stored, banks).select(key("review_text", "bank_name", "rating", F.col("review_date"))).distinct()
+    keyed = raw.withColumn("content_key", key("review_text", "bank", "rating", utc_day("date")))
+    return (keyed.join(known, "content_key", "left_anti").drop("content_key"),
+            keyed.join(known, "content_key", "left_semi").drop("content_key"))
+
+
 def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3) -> DataFrame:
     """Successive collections (equal spans of fetch-run start times) loaded one after another.
 
-    Each collection is cleaned with ids numbered after the largest stored id,
-    enriched, and loaded; reviews whose content key (a SHA-256 of the dedup
-    key, full timestamp included) was stored by an earlier load are skipped.
-    Returns one row per collection with its outcome counts.
+    Reviews whose text, bank, rating and day the fact table already holds are
+    skipped; the others are numbered after the largest stored id, enriched and
+    loaded. The fact table itself is the only record of what is stored, so a stop
+    at any point neither repeats nor loses a review, and one whose bank is added
+    later is loaded then. Returns one row per collection with its outcome counts.
     """
     facts = _fact_table(spark, tables_dir)
-    keys_dir = work_dir(spark, "content_keys")
     banks = _banks(spark, tables_dir)
     registry = inputs.table(spark, tables_dir, "app_registry")
     runs = inputs.table(spark, tables_dir, "fetch_runs")
@@ -97,22 +109,16 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
     report = []
     for b in range(collections):
         ids = batches.where(F.col("batch") == b).select("run_id")
-        feed_part = landed.join(F.broadcast(ids), "run_id", "left_semi")
+        feed_part = landed.join(broadcast_if_small(ids), "run_id", "left_semi")
         raw = raw_reviews(feed_part, registry)
-        raw = raw.withColumn("content_key", content_key())
-        try:
-            seen = spark.read.schema("review_id long, content_key string").parquet(keys_dir).select("content_key")
-            raw = raw.join(seen, "content_key", "left_anti")
-        except AnalysisException as exc:
-            if not is_missing_path(exc):
-                raise
-        start = (facts.read().agg(F.max("review_id")).first()[0] or -1) + 1
-        cleaned = clean_reviews(raw.drop("content_key"), start_id=start, keep_order_col=True)
-        cleaned = cleaned.join(raw.select("ingest_seq", "content_key"), "ingest_seq").drop("ingest_seq")
-        analyzed = enrich.analyze(cleaned.drop("content_key"), weights)
+        stored = facts.read()
+        fresh, repeated = skip_stored_content(raw, stored, banks)
+        last = stored.agg(F.max("review_id")).first()[0]
+        start = 0 if last is None else last + 1
+        analyzed = enrich.analyze(clean_reviews(fresh, start_id=start), weights)
         outcome = {r[0]: r[1] for r in W.load_reviews(analyzed, banks, facts, work_dir(spark, "quarantine"),
                                                       batch_name=f"collection{b}").collect()}
-        cleaned.select("review_id", "content_key").write.mode("append").parquet(keys_dir)
+        outcome["skipped"] += clean_reviews(repeated).count()
         report.append((b, start, *[int(outcome[o]) for o in W.OUTCOMES]))
     return spark.createDataFrame(report, "collection int, first_review_id long, unmatched_bank long, "
                                          "rejected long, skipped long, inserted long")

@@ -27,7 +27,7 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int = 200,
                   app_name: str = "reviewlens", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume (UTC, AQE, no UI)."""
     builder = SparkSession.builder.master(master).appName(app_name)
@@ -53,6 +53,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        master = spark.conf.get("spark.master", "local")
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="reviewlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if sc is None:

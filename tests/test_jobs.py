@@ -1,9 +1,13 @@
 """Job properties: reruns, restarts, scorer agreement, and awkward tables."""
 
+import datetime as dt
+import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens import schemas
 from reviewlens.operators import ingest, sentiment
 from reviewlens.operators import warehouse as W
 from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, insights, keywords, reports, warehouse
@@ -11,7 +15,15 @@ from reviewlens.session import work_dir
 from reviewlens.sources import csv
 from reviewlens.sources.tables import table_path
 from tests.conftest import data_root
-from tests.oracle import assert_same, rows_of
+from tests.oracle import assert_same, duck, rows_of
+
+# Every reply delay in hours per bank, repeated deliveries once.
+REPLY_DELAYS_SQL = """
+SELECT bank, list(hours) FROM (
+    SELECT DISTINCT a.bank_name AS bank, f.app_id, f.review_uid, f."at", f.replied_at,
+           (epoch_us(f.replied_at) - epoch_us(f."at")) / 3.6e9 AS hours
+    FROM feed_reviews f JOIN app_registry a USING (app_id) WHERE f.replied_at >= f."at")
+GROUP BY bank"""
 
 
 def test_second_load_inserts_nothing(spark, sf0001):
@@ -50,16 +62,45 @@ def test_ingest_resumes_after_stops(spark, sf0001):
     assert_same(ingest.read_raw(spark, f"{base}/raw"), sf0001, expected_sql("collect_feed"))
 
 
-def test_model_path_agrees_with_native_scorer(spark, sf0001):
-    weights = inputs.weights(spark, sf0001)
-    stored = inputs.stored(spark, sf0001).select("review_id", "review_text")
-    native = sentiment.lexicon_sentiment(stored, weights, "review_text")
-    model = sentiment.model_sentiment(stored, lambda: sentiment.LexiconClassifier(weights), "review_text", 16)
-    a = {r[0]: (r[1], round(r[2], 9) if r[2] is not None else None)
-         for r in native.select("review_id", "sentiment_label", "sentiment_score").collect()}
-    b = {r[0]: (r[1], round(r[2], 9) if r[2] is not None else None)
-         for r in model.select("review_id", "sentiment_label", "sentiment_score").collect()}
-    assert a == b
+def test_trained_sentiment_model_on_unseen_reviews(spark, sf001):
+    stored = inputs.stored(spark, sf001).where("sentiment_label IS NOT NULL")
+    model = sentiment.train_sentiment_model(stored.where("review_id % 4 <> 0"))
+    unseen = stored.where("review_id % 4 = 0").select("review_id", F.col("sentiment_label").alias("truth"), "review_text")
+    rows = sentiment.model_sentiment(unseen, model, "review_text").toPandas()
+    assert (rows["sentiment_label"] == rows["truth"]).mean() > 0.8
+    assert rows["sentiment_score"].between(0.5, 1).all()
+    # Made up for the test: a text far longer than any review, and a missing one.
+    odd = spark.createDataFrame([(1, "bad " * 100_000), (2, None)], "review_id long, review_text string")
+    long, missing = sentiment.model_sentiment(odd, model, "review_text").orderBy("review_id").collect()
+    assert long["sentiment_label"] is not None and missing["sentiment_label"] is missing["sentiment_score"] is None
+
+
+def test_stored_content_is_skipped(spark):
+    day = dt.datetime(2024, 5, 1, 23, 59)
+    raw = spark.createDataFrame(
+        [(1, "good", 5, day, "store", "A"), (2, "good", 4, day, "store", "A"), (3, None, None, None, "store", "A"),
+         (4, "good", 5, day, "store", "New bank")], schemas.RAW_REVIEWS)
+    stored = spark.createDataFrame([(1, "good", 5, day.date()), (1, None, None, None), (9, "good", 4, day.date())],
+                                   "bank_id int, review_text string, rating int, review_date date")
+    banks = spark.createDataFrame([(1, "A")], "bank_id int, bank_name string")
+    fresh, repeated = warehouse.skip_stored_content(raw, stored, banks)
+    assert {r["ingest_seq"] for r in fresh.collect()} == {2, 4}
+    assert {r["ingest_seq"] for r in repeated.collect()} == {1, 3}
+
+
+def test_reply_delays_lie_near_the_exact_ranks(spark, sf001):
+    exact = {}
+    _, rows = duck(sf001, REPLY_DELAYS_SQL)
+    for bank, hours in rows:
+        exact[bank] = sorted(hours)
+    found = insights.reply_delay_percentiles(spark, sf001).collect()
+    assert {r["bank"] for r in found} == set(exact)
+    for r in found:
+        delays, n = exact[r["bank"]], r["replies"]
+        assert n == len(delays)
+        for p, value in ((0.5, r["median_hours"]), (0.9, r["p90_hours"])):
+            low, high = max(math.floor(p * (n - 1) - 0.01 * n), 0), min(math.ceil(p * (n - 1) + 0.01 * n), n - 1)
+            assert delays[low] - 1e-9 <= value <= delays[high] + 1e-9
 
 
 def test_csv_round_trip_keeps_awkward_text(spark):
@@ -118,11 +159,6 @@ def test_plans_use_no_python_worker_outside_inference(spark, sf0001, query):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_model_inference_uses_arrow_batches(spark, sf0001):
-    plan = enrich.score_sentiment_model(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan
-
-
 def test_incremental_load_numbers_after_stored_ids(spark, sf0001):
     report = sorted(warehouse.incremental_load(spark, sf0001, collections=2).collect(), key=lambda r: r[0])
     stored_max = inputs.table(spark, sf0001, "stored_reviews").agg({"review_id": "max"}).first()[0]
@@ -132,4 +168,3 @@ def test_incremental_load_numbers_after_stored_ids(spark, sf0001):
     assert report[1]["first_review_id"] >= report[0]["first_review_id"] + report[0]["inserted"]
     for r in report:
         assert min(r["unmatched_bank"], r["rejected"], r["skipped"], r["inserted"]) >= 0
-        assert r["skipped"] == 0
