@@ -13,7 +13,9 @@ import numpy as np
 # that has one is encoded in one piece.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 # Where a word ends besides at a space: at a full stop or comma before white space, and at a line break between words.
-WORD_END = re.compile(r"(?<=[^\W_])[.,](?=\s)|(?<=\S)\n(?=\S)")
+WORD_END = re.compile(r"[.,\n](?:(?<=[^\W_][.,])(?=\s)|(?<=\S\n)(?=\S))")
+PLAIN_WORD = re.compile(r" ?\S+")
+LINES = 200
 CACHE_WORDS = 600_000  # about 130 MB
 LONGEST_WORD = 64  # characters of a word worth remembering
 
@@ -33,15 +35,33 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
+        self._line_break = self._ids(["\n"])[0][0]
         self._known: dict[str, bytes] = {}
 
     @property
     def vocabulary(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in encoded]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uintc) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word. Plain words go in lines, as few long texts take less time than many short ones."""
+        plain, found = [], {}
+        for word in words:
+            if PLAIN_WORD.fullmatch(word):
+                plain.append(word)
+            else:
+                found[word] = self._ids([word])[0].tobytes()
+        for at in range(0, len(plain), LINES):
+            part = plain[at:at + LINES]
+            ids = self._ids(["\n".join(part) + "\n"])[0]
+            data, size, start = ids.tobytes(), ids.itemsize, 0
+            # A line break between plain words is always a token of its own.
+            for word, end in zip(part, (np.flatnonzero(ids == self._line_break) * size).tolist()):
+                found[word] = data[start:end]
+                start = end + size
+        return found
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text (null counts as empty) followed by ``end_id``."""
@@ -53,7 +73,7 @@ class WordEncoder:
             else:
                 split.append(WORD_END.sub("\0\\g<0>\0", text).replace(" ", "\0 ").split("\0"))
         new = list({w for words in split for w in words if w not in known})
-        known.update(zip(new, self._encode(new)))
+        known.update(self._encode(new))
         out = [np.frombuffer(b"".join([known[w] for w in words]) + end, np.uintc) for words in split]
         # Once the cache is full it keeps the words it met first, which are the commonest.
         full = len(known) > CACHE_WORDS
