@@ -116,23 +116,26 @@ def ngrams(tokens: Column | str) -> Column:
     return F.concat(t, pairs)
 
 
-def term_counts(terms: Column | str) -> Column:
-    """Distinct terms of an array with their counts, as array<struct<term, tf>>.
-
-    Sorting then measuring runs keeps the count inside the row: no explode
-    and no shuffle by review is needed to get term frequencies. Cost is
-    O(n log n) per row. The lambdas only touch their own arguments, so no
-    array is re-evaluated per element.
-    """
-    s = F.array_sort(_col(terms))
+def run_starts(terms: Column | str) -> Column:
+    """Positions (from 1) in a sorted array where a new term begins."""
+    s = _col(terms)
     n = F.size(s)
     prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    marks = F.zip_with(positions, F.zip_with(s, prev, lambda a, b: a.eqNullSafe(b)),
+    marks = F.zip_with(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), F.zip_with(s, prev, lambda a, b: a.eqNullSafe(b)),
                        lambda i, same: F.when(~same, i))
-    starts = F.filter(marks, lambda i: i.isNotNull())
-    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n + 1))
-    counts = F.zip_with(starts, ends, lambda a, b: (b - a).cast("int"))
-    pairs = F.zip_with(F.array_distinct(s), counts,
-                       lambda t, c: F.struct(t.alias("term"), c.alias("tf")))
+    return F.filter(marks, lambda i: i.isNotNull())
+
+
+def run_counts(terms: Column | str, starts: Column | str) -> Column:
+    """Distinct terms of a sorted array with their counts, as array<struct<term, tf>>.
+
+    ``starts`` are its :func:`run_starts`. Measuring runs keeps the count inside
+    the row: no explode and no shuffle by review is needed to get term frequencies.
+    Give both as stored columns, since each is used more than once.
+    """
+    s, at = _col(terms), _col(starts)
+    n = F.size(s)
+    ends = F.concat(F.slice(at, 2, F.greatest(F.size(at) - 1, F.lit(0))), F.array(n + 1))
+    counts = F.zip_with(at, ends, lambda a, b: (b - a).cast("int"))
+    pairs = F.zip_with(F.array_distinct(s), counts, lambda t, c: F.struct(t.alias("term"), c.alias("tf")))
     return F.when(n > 0, pairs).otherwise(F.array().cast("array<struct<term:string,tf:int>>"))

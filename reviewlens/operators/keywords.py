@@ -2,7 +2,7 @@
 
 Layout for scale:
 
-* term counts are computed inside each review's row (:func:`term_counts`),
+* term counts are computed inside each review's row (:func:`run_counts`),
   so no shuffle by review is needed for tf;
 * the vocabulary is one word-count aggregation (partial per task, so a hot
   term is pre-aggregated before the shuffle) followed by a top-k;
@@ -14,14 +14,13 @@ Layout for scale:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewlens.functions.text import keyword_tokens, ngrams, term_counts
+from reviewlens.functions.text import ngrams, run_counts, run_starts
+from reviewlens.operators.dictionaries import Lemmas, StopWords, with_keyword_tokens
 from reviewlens.operators.themes import theme_distribution
 
 MAX_FEATURES = 1000
@@ -31,15 +30,17 @@ RANK_DECIMALS = 6
 _COUNTS = "array<struct<term:string,tf:int>>"
 
 
-def corpus(df: DataFrame, stop_words: Iterable[str], lemmas: Mapping[str, str], text_col: str = "review",
+def corpus(df: DataFrame, stop_words: StopWords, lemmas: Lemmas, text_col: str = "review",
            id_col: str = "review_id", group_col: str = "bank") -> DataFrame:
     """Reviews whose normalised text keeps a token, with their term counts."""
-    tokens = keyword_tokens(text_col, stop_words, lemmas)
-    rows = df.select(F.col(id_col).alias("review_id"), F.col(group_col).alias("bank"), tokens.alias("tokens"))
-    terms = rows.select("review_id", "bank", ngrams(F.col("tokens")).alias("terms"))
+    texts = df.select(F.col(id_col).alias("review_id"), F.col(group_col).alias("bank"), F.col(text_col).alias("text"))
+    rows = with_keyword_tokens(texts, "text", stop_words, lemmas).select("review_id", "bank", "tokens")
+    # Steps of their own, so that each review's terms are sorted and measured once.
+    terms = rows.select("review_id", "bank", F.array_sort(ngrams(F.col("tokens"))).alias("terms"))
+    runs = terms.withColumn("starts", run_starts("terms"))
     # Reviews left without tokens keep an empty array instead of being filtered
     # out here: a filter would be pushed below and recompute the normalisation.
-    return terms.select("review_id", "bank", term_counts(F.col("terms")).alias("counts"))
+    return runs.select("review_id", "bank", run_counts("terms", "starts").alias("counts"))
 
 
 def vocabulary(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
@@ -90,7 +91,7 @@ def top_keywords(scores: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("bank", F.col("rank").cast("int").alias("rank"), "term", "score")
 
 
-def fit_and_rank(df: DataFrame, stop_words: Iterable[str], lemmas: Mapping[str, str], text_col: str = "review",
+def fit_and_rank(df: DataFrame, stop_words: StopWords, lemmas: Lemmas, text_col: str = "review",
                  group_col: str = "bank", max_features: int = MAX_FEATURES, k: int = TOP_K):
     """Corpus, vocabulary, weights, scores and top terms of one table."""
     # The corpus feeds both the vocabulary and the weights; keeping it avoids
@@ -103,7 +104,7 @@ def fit_and_rank(df: DataFrame, stop_words: Iterable[str], lemmas: Mapping[str,
     return docs, vocab, weighted, scores, top_keywords(scores, k)
 
 
-def theme_summary(df: DataFrame, stop_words: Iterable[str], lemmas: Mapping[str, str], text_col: str = "review",
+def theme_summary(df: DataFrame, stop_words: StopWords, lemmas: Lemmas, text_col: str = "review",
                   group_col: str = "bank") -> DataFrame:
     """One row per group: theme-combination percentages and ranked keywords."""
     *_, top = fit_and_rank(df, stop_words, lemmas, text_col=text_col, group_col=group_col)

@@ -7,8 +7,6 @@ expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -18,18 +16,18 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import sentiment as S
 from reviewlens.functions.text import lexicon_tokens
+from reviewlens.operators.dictionaries import Weights, with_lexicon_z
 
 
-def lexicon_sentiment(df: DataFrame, weights: Mapping[str, float], text_col: str = "review") -> DataFrame:
+def lexicon_sentiment(df: DataFrame, weights: Weights, text_col: str = "review") -> DataFrame:
     """Add z, sentiment_label and sentiment_score from summed word weights.
 
     p = 1 / (1 + exp(-z)); POSITIVE when p >= 0.5; the score is max(p, 1 - p).
     Null text gives a null label and score (z is 0: it has no tokens).
     """
-    z = S.lexicon_z(lexicon_tokens(text_col), weights)
     p = S.logistic(F.col("z"))
     has = F.col(text_col).isNotNull()
-    return (df.withColumn("z", z)
+    return (with_lexicon_z(df, text_col, weights)
               .withColumn("sentiment_label", F.when(has, S.label_from_probability(p)))
               .withColumn("sentiment_score", F.when(has, S.score_from_probability(p))))
 

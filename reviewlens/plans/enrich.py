@@ -11,6 +11,7 @@ from reviewlens.functions import sentiment as S
 from reviewlens.functions import themes as theme_fns
 from reviewlens.operators import sentiment as sentiment_ops
 from reviewlens.operators import themes as theme_ops
+from reviewlens.operators.dictionaries import Weights
 from reviewlens.operators.keywords import theme_summary
 from reviewlens.plans import inputs
 from reviewlens.session import work_dir
@@ -18,7 +19,7 @@ from reviewlens.session import work_dir
 ANALYZED_COLUMNS = [f.name for f in schemas.ANALYZED_REVIEWS.fields]
 
 
-def analyze(cleaned: DataFrame, weights: dict[str, float] | None = None,
+def analyze(cleaned: DataFrame, weights: Weights | None = None,
             model: PipelineModel | None = None) -> DataFrame:
     """Add label, score, signed score, class and themes to cleaned reviews.
 
@@ -28,7 +29,7 @@ def analyze(cleaned: DataFrame, weights: dict[str, float] | None = None,
     if model is not None:
         scored = sentiment_ops.model_sentiment(cleaned, model, "review")
     else:
-        scored = sentiment_ops.lexicon_sentiment(cleaned, weights or {}, "review").drop("z")
+        scored = sentiment_ops.lexicon_sentiment(cleaned, {} if weights is None else weights, "review").drop("z")
     out = sentiment_ops.add_sentiment_columns(scored).withColumn("identified_theme", theme_fns.tag_themes("review"))
     return out.select(*ANALYZED_COLUMNS)
 

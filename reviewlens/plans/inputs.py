@@ -38,13 +38,13 @@ def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(table(spark, tables_dir, "stored_reviews"))
 
 
-def stop_words(spark: SparkSession, tables_dir: str) -> frozenset[str]:
+def stop_words(spark: SparkSession, tables_dir: str) -> dictionaries.StopWords:
     return dictionaries.stop_word_set(table(spark, tables_dir, "stop_terms"))
 
 
-def lemmas(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+def lemmas(spark: SparkSession, tables_dir: str) -> dictionaries.Lemmas:
     return dictionaries.lemma_map(table(spark, tables_dir, "lemma_forms"))
 
 
-def weights(spark: SparkSession, tables_dir: str) -> dict[str, float]:
+def weights(spark: SparkSession, tables_dir: str) -> dictionaries.Weights:
     return dictionaries.weight_map(table(spark, tables_dir, "sentiment_lexicon"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as T
+from reviewlens.operators.dictionaries import with_kept_words, with_keyword_tokens
 from reviewlens.plans import inputs
 
 
@@ -28,24 +29,17 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop = inputs.stop_words(spark, tables_dir)
-    return _stored(spark, tables_dir).select(
-        "review_id", T.remove_stopwords(T.lexicon_tokens("review_text"), stop).alias("tokens"))
+    return with_kept_words(_stored(spark, tables_dir), T.lexicon_tokens("review_text"), stop).select("review_id", "tokens")
 
 
 def lemmatize(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop, lem = inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir)
-    return _stored(spark, tables_dir).select(
-        "review_id", T.keyword_tokens("review_text", stop, lem).alias("tokens"))
+    return with_keyword_tokens(_stored(spark, tables_dir), "review_text", stop, lem).select("review_id", "tokens")
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stop, lem = inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir)
-    return _stored(spark, tables_dir).select(
-        "review_id", T.normalize_text("review_text", stop, lem).alias("normalized"))
+    return lemmatize(spark, tables_dir).select("review_id", F.array_join("tokens", " ").alias("normalized"))
 
 
 def ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stop, lem = inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir)
-    tokens = _stored(spark, tables_dir).select(
-        "review_id", T.keyword_tokens("review_text", stop, lem).alias("tokens"))
-    return tokens.select("review_id", T.ngrams(F.col("tokens")).alias("terms"))
+    return lemmatize(spark, tables_dir).select("review_id", T.ngrams(F.col("tokens")).alias("terms"))

@@ -12,7 +12,7 @@ from reviewlens.functions import sentiment as S
 from reviewlens.functions import text as T
 from reviewlens.functions.complaints import is_complaint
 from reviewlens.functions.themes import tag_themes
-from reviewlens.operators import cleaning, keywords, reports, themes
+from reviewlens.operators import cleaning, dictionaries, keywords, reports, themes
 from reviewlens.operators.sequence import assign_gap_free_ids
 
 UTC = dt.timezone.utc
@@ -96,12 +96,28 @@ def test_normalize_text(spark, text, expected):
     assert df.select(T.normalize_text("t", STOP, LEMMAS).alias("n")).first()["n"] == expected
 
 
+@pytest.mark.parametrize("inline", [0, 100])
+def test_word_lists_give_equal_rows_inlined_and_joined(spark, inline):
+    # Word lists and texts made up for the test.
+    stop = dictionaries.stop_word_set(spark.createDataFrame([(w,) for w in [*STOP, "good", None]], "term string"), inline)
+    lemmas = dictionaries.lemma_map(spark.createDataFrame([*LEMMAS.items(), ("x", None)], "form string, lemma string"), inline)
+    weights = dictionaries.weight_map(spark.createDataFrame([("Good", 1.5), ("slow", -1.0), (None, 1.0)], "term string, weight double"), inline)
+    assert isinstance(stop, type(lemmas)) == (inline == 0)
+    texts = ["Good banks, slow slow crashes", None, "", "the app", "the app", "cannot", "good " * 3000 + "banks"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    rows = dictionaries.with_lexicon_z(dictionaries.with_keyword_tokens(df, "t", stop, lemmas), "t", weights).orderBy("i").collect()
+    assert [r["t"] for r in rows] == texts
+    assert [r["tokens"] for r in rows] == [["bank", "slow", "slow", "crash"], [], [], [], [], ["can", "not"], ["bank"]]
+    assert [r["z"] for r in rows] == [-0.5, 0, 0, 0, 0, 0, 4500]
+
+
 def test_term_counts_match_a_brute_force_count(spark):
     random.seed(7)
     arrays = [[random.choice("abcde") * random.randint(1, 2) for _ in range(random.randint(0, 30))]
               for _ in range(50)]
     df = spark.createDataFrame([(i, a) for i, a in enumerate(arrays)], "i int, a array<string>")
-    for r in df.select("i", T.term_counts("a").alias("c")).collect():
+    runs = df.withColumn("a", F.array_sort("a")).withColumn("starts", T.run_starts("a"))
+    for r in runs.select("i", T.run_counts("a", "starts").alias("c")).collect():
         assert {x["term"]: x["tf"] for x in r["c"]} == dict(collections.Counter(arrays[r["i"]]))
 
 
