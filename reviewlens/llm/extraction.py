@@ -198,7 +198,9 @@ def extract(pages: list[str]) -> list[str]:
     # Copies of one article would make its own text look constant, so they count once.
     different = {tuple(n.text for n, _ in c): i for i, c in reversed(list(enumerate(content)))}
     template: set[tuple] = set()
-    matcher, reference = Matcher(), trees[0]
+    # The commonest structure among pages with text stands for the template.
+    common = Counter(t.shape for t, c in zip(trees, content) if c).most_common(1)
+    matcher, reference = Matcher(), next((t for t in trees if common and t.shape == common[0][0]), trees[0])
     if len(different) >= MIN_PAGES:
         seen: Counter = Counter()
         for i in different.values():

@@ -10,6 +10,7 @@ and the span of the passage.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -93,19 +94,28 @@ class NoticeIndex:
                 letters, slack = sum(map(len, self.words[name])), 6 * BAND
                 low, high = max(begin - slack, 0), min(begin + letters + slack, len(places)) - 1
                 start, end = self._whole_words(data, int(places[low]), int(places[high]) + 1)
-                match = align(self.words[name], [(m[0].lower(), m.start() + start, m.end() + start) for m in WORD.finditer(data[start:end])])
+                match = self._around(name, data, start, end, int(places[at]))
                 if match and match[0] >= MIN_COVERAGE * len(self.words[name]):
                     found.append((match[0], match[0] / len(self.words[name]), -(match[2] - match[1]), name, match[1], match[2]))
         best: list[tuple[str, float, int, int]] = []
-        last = -1
         # Of overlapping notices, the one with the most matching words in the tightest span stands.
         chosen: list[tuple[int, int]] = []
         for _, coverage, _, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], -f[2], f[3], f[4])):
-            if all(end <= s or start >= e for s, e in chosen[last:] or chosen):
-                chosen.append((start, end))
+            place = bisect_left(chosen, (start, end))
+            if (not place or chosen[place - 1][1] <= start) and (place == len(chosen) or end <= chosen[place][0]):
+                chosen.insert(place, (start, end))
                 best.append((name, coverage, start, end))
         return sorted(best, key=lambda b: b[2])
 
+    def _around(self, name: str, data: bytes, start: int, end: int, hit: int) -> tuple[int, int, int] | None:
+        """The best match between ``start`` and ``end`` that spans ``hit``; other copies of the notice may lie beside it."""
+        words = [(m[0].lower(), m.start() + start, m.end() + start) for m in WORD.finditer(data[start:end])]
+        while match := align(self.words[name], words):
+            if match[1] <= hit < match[2]:
+                return match
+            words = [w for w in words if (w[1] >= match[2] if match[2] <= hit else w[2] <= match[1])]
+        return None
+
     @staticmethod
     def _whole_words(data: bytes, start: int, end: int) -> tuple[int, int]:
         while start and data[start - 1:start].isalnum():

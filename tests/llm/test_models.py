@@ -95,6 +95,14 @@ def test_license_notices(spark, text, want):
     assert all(text[r["start"]:r["end"]] == r["passage"] for r in rows)
 
 
+def test_neighbouring_notices_are_all_found_and_none_overlap():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    names = ["CC-BY-4.0", "CC-BY-4.0", "MIT", "GPL-3.0", "MIT", "CC-BY-SA-4.0", "CC-BY-4.0"]
+    found = index.find("\n".join(licenses.NOTICES[n] for n in names).encode())
+    assert [f[0] for f in found] == names
+    assert all(a[3] <= b[2] for a, b in zip(found, found[1:]))
+
+
 def test_every_notice_in_a_long_text_is_found(spark):
     text = ("filler words " * 500 + "Released under the MIT License. ") * 30
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")

@@ -50,6 +50,11 @@ def test_varying_text_is_content_and_constant_text_is_template():
         "\n\n".join([f"Title {i}", f"Some bold text & {i}.", *(f"More {i}-{j}" for j in range(i % 4))]) for i in range(12)]
 
 
+def test_empty_pages_do_not_hide_the_template():
+    pages = [""] * 3 + [page(f"Title {i}", f"Text {i}.") for i in range(12)]
+    assert extraction.extract(pages) == [""] * 3 + [f"Title {i}\n\nText {i}." for i in range(12)]
+
+
 def test_copies_of_one_page_keep_their_text():
     assert set(extraction.extract([page("A", "b")] * 20)) == {"A\n\nb\n\nThank you for reading our paper."}
 
