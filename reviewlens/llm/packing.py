@@ -20,7 +20,7 @@ from reviewlens.llm.tokens import word_encoder
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                 "token_ids binary")
-BATCH_TEXTS = 500
+BATCH_TEXTS = 1000
 # Groups end at this many ids, so a task holds about 16 MB of ids at a time.
 GROUP_TOKENS = 4_000_000
 # A gap this small stays padding; cutting a document to fill it isn't worth it.
@@ -123,7 +123,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             for at in range(0, batch.num_rows, BATCH_TEXTS):
                 part = batch.slice(at, BATCH_TEXTS)
                 keys += part.column(0).to_pylist()
-                new = encoder.encode(part.column(1).to_pylist(), end_id)
+                new = encoder.encode(part.column(1), end_id)
                 ids += new
                 held += sum(map(len, new))
                 if held >= GROUP_TOKENS:

@@ -32,7 +32,7 @@ INDEX_SCHEMA = "doc_id long, shard int, file string, width int, offset long, len
 RECORD_SCHEMA = "doc_id long, shard int, shard_start long, token_ids binary"
 MASK_DELTA = 0xA282EAD8
 FRAME = 16  # bytes around a payload
-BATCH_TEXTS = 500
+BATCH_TEXTS = 1000
 
 
 def masked_crc(data: bytes) -> int:
@@ -76,7 +76,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer_file: str, end_i
                 for at in range(0, batch.num_rows, BATCH_TEXTS):
                     part = batch.slice(at, BATCH_TEXTS)
                     rows = []
-                    for ids in encoder.encode(part.column(1).to_pylist(), end_id):
+                    for ids in encoder.encode(part.column(1), end_id):
                         record = frame(ids.astype(f"<u{width}").tobytes())
                         out.write(record)
                         rows.append((offset, len(record), start, len(ids)))

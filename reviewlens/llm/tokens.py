@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A space inside a run of white space does not start a new pre-token, so a text
 # that has one is encoded in one piece.
-INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
+_SPACE = r"[\t-\r\x{85}\p{Z}]"
+INNER_SPACE = f"{_SPACE} (?:{_SPACE}|\\z)"
 # Where a word ends besides at a space: at a full stop or comma before white space, and at a line break between words.
 WORD_END = re.compile(r"[.,\n](?:(?<=[^\W_][.,])(?=\s)|(?<=\S\n)(?=\S))")
 PLAIN_WORD = re.compile(r" ?\S+")
 LINES = 200
-CACHE_WORDS = 600_000  # about 130 MB
+CACHE_WORDS = 1_000_000  # about 220 MB
 LONGEST_WORD = 64  # characters of a word worth remembering
 
 
@@ -63,18 +65,12 @@ class WordEncoder:
                 start = end + size
         return found
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        """Ids of each text (null counts as empty) followed by ``end_id``."""
-        known, end, split = self._known, array("I", [end_id]).tobytes(), []
-        for text in texts:
-            text = text or ""
-            if "\0" in text or INNER_SPACE.search(text):
-                split.append([text])
-            else:
-                split.append(WORD_END.sub("\0\\g<0>\0", text).replace(" ", "\0 ").split("\0"))
-        new = list({w for words in split for w in words if w not in known})
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of different words, which are remembered."""
+        known = self._known
+        new = [w for w in words if w not in known]
         known.update(self._encode(new))
-        out = [np.frombuffer(b"".join([known[w] for w in words]) + end, np.uintc) for words in split]
+        out = [known[w] for w in words]
         # Once the cache is full it keeps the words it met first, which are the commonest.
         full = len(known) > CACHE_WORDS
         for word in new:
@@ -82,6 +78,24 @@ class WordEncoder:
                 del known[word]
         return out
 
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """Ids of each text (null counts as empty) followed by ``end_id``."""
+        texts, end = pc.fill_null(texts, ""), np.array([end_id], np.uintc)
+        whole = pc.or_(pc.match_substring(texts, "\0"), pc.match_substring_regex(texts, INNER_SPACE))
+        marked = [WORD_END.sub("\0\\g<0>\0", t) for t in texts.filter(pc.invert(whole)).to_pylist()]
+        split = pc.split_pattern(pc.replace_substring(pa.array(marked, texts.type), " ", "\0 "), "\0")
+        # Each different word is looked up once; its ids are then laid out wherever it occurs.
+        coded = split.flatten().dictionary_encode()
+        found, codes = self._words(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), coded.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // end.itemsize
+        starts, counts = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.cumsum(counts)
+        ids = np.frombuffer(b"".join(found), np.uintc)[np.repeat(starts - ends + counts, counts) + np.arange(counts.sum())]
+        bounds = np.concatenate([[0], ends])[split.offsets.to_numpy()]
+        plain = (ids[a:b] for a, b in zip(bounds, bounds[1:]))
+        return [np.concatenate([self._ids([text.as_py()])[0] if alone else next(plain), end])
+                for text, alone in zip(texts, whole.to_pylist())]
+
 
 @lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:

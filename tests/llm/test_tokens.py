@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,7 +34,7 @@ def test_words_encode_like_whole_texts(text):
     global ENCODER
     ENCODER = ENCODER or WordEncoder(tokenizer_file())
     tokenizer = ENCODER._tokenizer
-    assert ENCODER.encode([text], 9)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 9]
+    assert ENCODER.encode(pa.array([text], pa.string()), 9)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 9]
 
 
 def test_records_round_trip_in_id_order(spark, whole):
