@@ -127,6 +127,28 @@ def complaint_counts(df: DataFrame, text_col: str = "review_text", group_col: st
         (F.col("g") == 1).alias("is_total"), "complaints")
 
 
+def bank_monthly_trend(df: DataFrame, text_col: str = "review_text", group_col: str = "bank") -> DataFrame:
+    """Per group and month: reviews, mean rating (also over three months), negative share, complaints.
+
+    Reviews are counted per month first; months without any are then filled in
+    between a group's first and last one. Rows without a date are left out.
+    """
+    monthly = df.where(F.col("review_date").isNotNull()).groupBy(group_col, F.trunc("review_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("rating").alias("stars"), F.count("rating").alias("rated"),
+        F.count_if(F.col("final_sentiment") == "Negative").alias("negative"),
+        F.count_if(is_complaint(text_col, "rating")).alias("complaints"))
+    spans = monthly.groupBy(group_col).agg(F.min("month").alias("first"), F.max("month").alias("last"))
+    months = spans.select(group_col, F.explode(F.sequence("first", "last", F.make_ym_interval(months=F.lit(1)))).alias("month"))
+    filled = months.join(monthly, [group_col, "month"], "left").na.fill(0)
+    quarter = Window.partitionBy(group_col).orderBy("month").rowsBetween(-2, 0)
+    return filled.withColumn("stars_3m", F.sum("stars").over(quarter)).withColumn("rated_3m", F.sum("rated").over(quarter)).select(
+        group_col, "month", "reviews",
+        mean_half_away(F.col("stars"), F.col("rated")).alias("avg_rating"),
+        mean_half_away(F.col("stars_3m"), F.col("rated_3m")).alias("avg_rating_3m"),
+        (F.try_divide(F.col("negative").cast("double"), F.col("reviews").cast("double")) * 100.0).alias("negative_pct"),
+        "complaints")
+
+
 def bank_scorecard(df: DataFrame, text_col: str = "review_text", group_col: str = "bank") -> DataFrame:
     """One row per group: reviews, mean rating, negative share, complaints, multi-theme."""
     n = F.count(F.lit(1))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import feed_insights as FI
+from reviewlens.operators import history
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import inputs
+from reviewlens.session import work_dir
 from reviewlens.sources.feed import in_registry_locale
 
 
@@ -33,6 +35,17 @@ def rating_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FI.rating_by_app_version(_registered(spark, tables_dir))
 
 
+def review_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each review: take in the older half of the feed, then merge the newer half into it."""
+    rows = _registered(spark, tables_dir).select(*history.VERSION_COLUMNS)
+    middle = F.lit(rows.agg(((F.min("ingest_seq") + F.max("ingest_seq")) / 2).cast("long")).first()[0])
+    folder = work_dir(spark, "review-history")
+    history.latest_deliveries(rows.where(F.col("ingest_seq") <= middle)).write.parquet(f"{folder}/older")
+    merged = spark.read.parquet(f"{folder}/older").unionByName(rows.where(F.col("ingest_seq") > middle))
+    history.latest_deliveries(merged).write.parquet(f"{folder}/versions")
+    return history.review_history(spark.read.parquet(f"{folder}/versions"))
+
+
 def collection_lag_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late and time-less rows per fetch run, to measure collection lag."""
     return FI.collection_lag_by_run(inputs.table(spark, tables_dir, "feed_reviews"),

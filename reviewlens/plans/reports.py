@@ -77,6 +77,11 @@ def bank_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.bank_scorecard(inputs.banked(spark, tables_dir))
 
 
+def bank_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a bank's app gets better or worse, month by month."""
+    return R.bank_monthly_trend(inputs.banked(spark, tables_dir))
+
+
 def report_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """Every report table of the stored reviews, by name (nothing computed yet)."""
     banked = inputs.banked(spark, tables_dir).cache()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.operators import reconcile, warehouse_tables
 from reviewlens.operators import warehouse as W
 from reviewlens.operators.cleaning import clean_reviews, utc_day
 from reviewlens.operators.ingest import run_batches, span_for
@@ -27,6 +28,23 @@ def seed_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.BANK_DIM).parquet(path)
 
 
+def create_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create the typed warehouse tables, fill the banks, and describe what was created."""
+    banks = W.seed_banks(inputs.table(spark, tables_dir, "app_registry"))
+    warehouse_tables.create_tables(spark, work_dir(spark, "warehouse"), banks)
+    return warehouse_tables.describe_tables(spark)
+
+
+def reconcile_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the fact table with the cleaned feed per bank; reviews that never arrived go to a table."""
+    folder, banks = work_dir(spark, "reconcile"), _banks(spark, tables_dir)
+    reconcile.count_contents(inputs.cleaned(spark, tables_dir), inputs.table(spark, tables_dir, "stored_reviews"), banks).write.parquet(
+        f"{folder}/contents")
+    contents = spark.read.parquet(f"{folder}/contents")
+    reconcile.missing_reviews(contents).write.parquet(f"{folder}/missing_reviews")
+    return reconcile.reconcile(contents, banks)
+
+
 def lookup_bank_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.lookup_bank_id(inputs.cleaned(spark, tables_dir), _banks(spark, tables_dir)).select(
         "review_id", "bank", "bank_id")
