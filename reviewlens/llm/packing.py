@@ -20,7 +20,7 @@ from reviewlens.llm.tokens import word_encoder
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                 "token_ids binary")
-BATCH_TEXTS = 1000
+BATCH_TEXTS = 500
 # Groups end at this many ids, so a task holds about 16 MB of ids at a time.
 GROUP_TOKENS = 4_000_000
 # A gap this small stays padding; cutting a document to fill it isn't worth it.

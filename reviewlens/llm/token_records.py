@@ -32,7 +32,7 @@ INDEX_SCHEMA = "doc_id long, shard int, file string, width int, offset long, len
 RECORD_SCHEMA = "doc_id long, shard int, shard_start long, token_ids binary"
 MASK_DELTA = 0xA282EAD8
 FRAME = 16  # bytes around a payload
-BATCH_TEXTS = 1000
+BATCH_TEXTS = 500
 
 
 def masked_crc(data: bytes) -> int:

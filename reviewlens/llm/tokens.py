@@ -18,7 +18,7 @@ INNER_SPACE = f"{_SPACE} (?:{_SPACE}|\\z)"
 WORD_END = re.compile(r"[.,\n](?:(?<=[^\W_][.,])(?=\s)|(?<=\S\n)(?=\S))")
 PLAIN_WORD = re.compile(r" ?\S+")
 LINES = 200
-CACHE_WORDS = 1_000_000  # about 220 MB
+CACHE_WORDS = 500_000  # about 110 MB
 LONGEST_WORD = 64  # characters of a word worth remembering
 
 
