@@ -36,6 +36,7 @@ ASIDE_WORDS = frozenset(
     "sidebar footer cookie cookies notice notices consent popup modal newsletter subscribe share sharing social comment "
     "comments respond related".split())
 ARTICLE = frozenset(("article", "main"))
+OPEN_ENDED = frozenset("p li option dt dd tr td th".split())  # these end where the next one begins
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -48,13 +49,17 @@ WORD = re.compile(r"[a-z0-9]+")
 
 
 class Node:
-    """A block element with child elements and texts; ``beside`` if it isn't part of an article."""
+    """An element with child elements and texts; ``beside`` if it isn't part of an article.
 
-    __slots__ = ("beside", "children", "label", "shape", "tag", "text")
+    A text ``goes_on`` if only inline markup parts it from the next one.
+    """
+
+    __slots__ = ("beside", "children", "goes_on", "label", "shape", "tag", "text")
 
     def __init__(self, tag: str, label: str, beside: bool, text: str = ""):
         self.tag, self.label, self.beside, self.text = tag, label, beside, text
         self.children: list[Node] = []
+        self.goes_on = False
         self.shape = "#"
 
 
@@ -70,16 +75,52 @@ def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     return False
 
 
+def _open_inline(stack: list[Node], tag: str) -> int:
+    """Where the inline element that ``</tag>`` ends lies on the stack; 0 if none is open in the current block."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth].tag == tag:
+            return depth
+        if stack[depth].tag not in INLINE and stack[depth].tag not in OPEN_ENDED:
+            break
+    return 0
+
+
+def _melt(node: Node) -> list[Node]:
+    """The node's children without inline elements; texts that only these part become one."""
+    out: list[Node] = []
+    for child in node.children:
+        inline = child.tag in INLINE
+        for part in ([] if child.beside else _melt(child)) if inline else [child]:
+            if part.tag == "#text" and out and out[-1].goes_on:
+                out[-1].text += part.text
+                out[-1].goes_on = part.goes_on
+            else:
+                out.append(part)
+    return out
+
+
+def _tidy(node: Node) -> None:
+    node.children = _melt(node)
+    for child in node.children:
+        if child.tag == "#text":
+            child.text = " ".join(child.text.split())
+        else:
+            _tidy(child)
+    node.children = [c for c in node.children if c.tag != "#text" or c.text]
+
+
 def parse(html: str) -> Node:
     """The tree of block elements; inline markup melts into the text around it."""
     root = Node("#root", "#root", False)
     stack, words, at = [root], [], 0
 
-    def flush() -> None:
-        text = " ".join(html_text.unescape("".join(words)).split())
+    def flush(goes_on: bool = False) -> None:
+        text, before = html_text.unescape("".join(words)), stack[-1].children
         words.clear()
-        if text:
-            stack[-1].children.append(Node("#text", "#", False, text))
+        # After an inline element, an empty text keeps those on both sides of a block boundary apart.
+        if text or (before and before[-1].tag in INLINE):
+            before.append(Node("#text", "#", False, text))
+            before[-1].goes_on = goes_on
 
     for token in TOKEN.finditer(html):
         if token.start() > at:
@@ -89,9 +130,20 @@ def parse(html: str) -> Node:
         if not tag:
             continue
         tag = tag.lower()
-        if tag in INLINE and not _beside(tag, attributes, True):
+        if tag in INLINE:
             if tag == "br":
                 words.append(" ")
+            elif closing:
+                if depth := _open_inline(stack, tag):
+                    flush(True)
+                    del stack[depth:]
+            # Inside an inline element beside the article, others are kept too, so that each end tag finds its own.
+            elif tag not in VOID and (_beside(tag, attributes, True) or any(n.tag in INLINE for n in stack)):
+                flush(True)
+                node = Node(tag, tag, _beside(tag, attributes, True))
+                stack[-1].children.append(node)
+                if not attributes.endswith("/") and len(stack) < MAX_DEPTH:
+                    stack.append(node)
             continue
         flush()
         if closing:
@@ -100,8 +152,9 @@ def parse(html: str) -> Node:
                     del stack[depth:]
                     break
         elif tag not in VOID:
-            if stack[-1].tag == tag and tag in ("p", "li", "option", "dt", "dd", "tr", "td", "th"):
-                stack.pop()  # these end where the next one begins
+            block = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag not in INLINE)
+            if stack[block].tag == tag and tag in OPEN_ENDED:
+                del stack[block:]
             elif stack[-1].tag == "p":
                 stack.pop()
             node = Node(tag, tag, _beside(tag, attributes, any(n.tag in ARTICLE for n in stack)))
@@ -110,6 +163,7 @@ def parse(html: str) -> Node:
                 stack.append(node)
     words.append(html[at:])
     flush()
+    _tidy(root)
     return root
 
 

@@ -1,6 +1,8 @@
 import base64
 import hashlib
 
+import pytest
+
 from reviewlens.llm import extraction, warc
 from reviewlens.session import work_dir
 
@@ -59,6 +61,17 @@ def test_copies_of_one_page_keep_their_text():
     assert set(extraction.extract([page("A", "b")] * 20)) == {"A\n\nb\n\nThank you for reading our paper."}
 
 
+@pytest.mark.parametrize("html, want", [
+    ('<article><h1>T</h1><span class="comments-link">3</span><p>one</p><p>two</p></article>', "T\n\none\n\ntwo"),
+    ('<p>a <a class="share">b</a> c</p>', "a c"),
+    ('<p>a<sup class="comment">1</sup>, <b>b</b></p>', "a, b"),
+    ('<p>a <span class="share"><span>x</span> y</span> c</p>', "a c"),
+    ('<p>a <span class="share">x<p>never closed</p>', "a\n\nnever closed"),
+    ('a <i class="share">x</i><hr>b', "a\n\nb")])
+def test_text_after_an_inline_part_beside_the_article_stays(html, want):
+    assert extraction.extract([html]) == [want]
+
+
 def test_odd_pages(spark):
     rows = [*PAGES, (6, "http://c.example/", "<div>" * 5000 + "deep", None, None), (7, "x", "a < b <a href='", None, None), (7, "x", "<script>never closed", None, None)]
     found = extraction.extract_pages(spark.createDataFrame(rows, SCHEMA)).collect()
