@@ -36,6 +36,7 @@ ASIDE_WORDS = frozenset(
     "sidebar footer cookie cookies notice notices consent popup modal newsletter subscribe share sharing social comment "
     "comments respond related".split())
 ARTICLE = frozenset(("article", "main"))
+NEVER_ARTICLE = ASIDE_TAGS - {"form", "header"}  # forms and headers may wrap a whole page
 OPEN_ENDED = frozenset("p li option dt dd tr td th".split())  # these end where the next one begins
 
 TOKEN = re.compile(
@@ -109,6 +110,33 @@ def _tidy(node: Node) -> None:
     node.children = [c for c in node.children if c.tag != "#text" or c.text]
 
 
+def _keep_wrappers(root: Node) -> None:
+    """Clear the mark of elements that hold the article itself, whatever their names say.
+
+    Each text counts for the innermost marked, article or main element around it,
+    by its squared length, as long paragraphs tell an article from menus and short
+    remarks. The heaviest element is the article, so what lies around it is no aside.
+    If a page has text in article or main elements, only that counts.
+    """
+    weights: dict[tuple[Node, ...], int] = {}
+
+    def weigh(node: Node, around: tuple[Node, ...]) -> None:
+        if node.tag in NEVER_ARTICLE:
+            return
+        if node.beside or node.tag in ARTICLE:
+            around = (*around, node)
+        for child in node.children:
+            if child.tag == "#text":
+                weights[around] = weights.get(around, 0) + len(child.text.strip()) ** 2
+            else:
+                weigh(child, around)
+
+    weigh(root, ())
+    inside = {k: w for k, w in weights.items() if w and any(n.tag in ARTICLE for n in k)}
+    for node in max((inside or weights).items(), key=lambda k: k[1], default=((), 0))[0]:
+        node.beside = False
+
+
 def parse(html: str) -> Node:
     """The tree of block elements; inline markup melts into the text around it."""
     root = Node("#root", "#root", False)
@@ -163,6 +191,7 @@ def parse(html: str) -> Node:
                 stack.append(node)
     words.append(html[at:])
     flush()
+    _keep_wrappers(root)
     _tidy(root)
     return root
 

@@ -72,6 +72,22 @@ def test_text_after_an_inline_part_beside_the_article_stays(html, want):
     assert extraction.extract([html]) == [want]
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="site right-sidebar">', "</div>"), ('<html class="no-sidebar"><body>', "</body></html>"),
+    ("<form action=/><div id=page>", "</div></form>"), ('<form><div class="social no-sidebar">', "</div></form>")])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_like_asides_keep_the_article(start, end, tag):
+    beside = '<nav>Home News Contact</nav><div class="share">Share it</div>'
+    html = f"{start}{beside}<{tag}><h1>Title</h1><p>The first paragraph.</p><p>The second one.</p></{tag}>{end}"
+    assert extraction.extract([html]) == ["Title\n\nThe first paragraph.\n\nThe second one."]
+
+
+def test_teasers_and_comments_stay_beside_the_article():
+    html = ("<article><h1>Title</h1><p>A paragraph of the article.</p></article><div class=related><article>Read on</article></div>"
+            "<div id=comments><article>First!</article><article>I agree.</article></div>")
+    assert extraction.extract([html]) == ["Title\n\nA paragraph of the article."]
+
+
 def test_odd_pages(spark):
     rows = [*PAGES, (6, "http://c.example/", "<div>" * 5000 + "deep", None, None), (7, "x", "a < b <a href='", None, None), (7, "x", "<script>never closed", None, None)]
     found = extraction.extract_pages(spark.createDataFrame(rows, SCHEMA)).collect()
