@@ -25,19 +25,53 @@ WINDOW = 6  # a shared run of GRAM + WINDOW - 1 letters and digits is always fou
 BAND = 8  # words that may be missing or added
 MIN_COVERAGE = 0.8
 
-# Notices as their licenses recommend or as is common practice.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+# Notices as their licenses recommend or as is common practice: what opens a notice, and the name and
+# version that tell it from others. What follows a slash in a key is another wording of the same license.
+_NAMED = {
+    "Apache-1.1": ("Licensed under the", "Apache License, Version 1.1"),
+    "Apache-2.0": ("Licensed under the", "Apache License, Version 2.0"),
+    "MIT": ("Released under the", "MIT License"),
+    "ISC": ("Released under the", "ISC License"),
+    "Zlib": ("Released under the", "zlib License"),
+    "BSD-2-Clause": ("Released under the", "BSD 2-Clause License"),
+    "BSD-3-Clause": ("Released under the", "BSD 3-Clause License"),
+    "GPL-1.0": ("licensed under the", "GNU General Public License, version 1"),
+    "GPL-2.0": ("licensed under the", "GNU General Public License, version 2"),
+    "GPL-3.0": ("licensed under the", "GNU General Public License, version 3"),
+    "LGPL-2.0": ("licensed under the", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("licensed under the", "GNU Lesser General Public License, version 2.1"),
+    "LGPL-3.0": ("licensed under the", "GNU Lesser General Public License, version 3"),
+    "AGPL-3.0": ("licensed under the", "GNU Affero General Public License, version 3"),
+    "GFDL-1.2": ("under the terms of the", "GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("under the terms of the", "GNU Free Documentation License, Version 1.3"),
+    "MPL-1.1": ("subject to the", "Mozilla Public License Version 1.1"),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the", "Mozilla Public License, v. 2.0"),
+    "EPL-1.0": ("under the terms of the", "Eclipse Public License v1.0"),
+    "EPL-2.0": ("under the terms of the", "Eclipse Public License 2.0"),
+    "EUPL-1.2": ("Licensed under the", "EUPL, Version 1.2"),
+    "BSL-1.0": ("Distributed under the", "Boost Software License, Version 1.0"),
+    "Artistic-2.0": ("licensed under the", "Artistic License 2.0"),
+    "CC0-1.0": ("Licensed under", "CC0 1.0"),
+    "All-rights-reserved": ("", "All rights reserved"),
+    "Some-rights-reserved": ("", "Some rights reserved"),
+}
+for _id, _gnu, _version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+                            ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")):
+    _NAMED[f"{_id}-or-later"] = (
+        "under the terms of the", f"GNU {_gnu} Public License as published by the Free Software Foundation, either version {_version}")
+for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+    _last = "NoDerivatives" if _version == "4.0" else "NoDerivs"
+    for _kind, _long in (("BY", ""), ("BY-SA", "-ShareAlike"), ("BY-NC", "-NonCommercial"), ("BY-ND", f"-{_last}"),
+                         ("BY-NC-SA", "-NonCommercial-ShareAlike"), ("BY-NC-ND", f"-NonCommercial-{_last}")):
+        _NAMED[f"CC-{_kind}-{_version}"] = ("Licensed under", f"CC {_kind} {_version}")
+        _NAMED[f"CC-{_kind}-{_version}/long"] = ("licensed under a", f"Creative Commons Attribution{_long} {_version}")
+
+NAMES = {k: name for k, (_, name) in _NAMED.items()}
+NOTICES = {k: f"{opening} {name}".strip() for k, (opening, name) in _NAMED.items()} | {
+    # The BSD licenses share this line, whatever the number of their clauses.
+    "BSD-redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
 }
 
 _FOLD = np.zeros(256, np.uint64)  # 0 for bytes that grams skip
@@ -64,11 +98,21 @@ def grams(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return whole ^ (whole >> np.uint64(29)), places
 
 
+def _whole_name(name: str) -> re.Pattern[bytes]:
+    """Finds ``name`` with no word missing or added; a whole version number is not the start of another one."""
+    words = rb"[^A-Za-z0-9]+".join(WORD.findall(name.encode()))
+    return re.compile(rb"(?<![A-Za-z0-9])" + words + rb"(?![A-Za-z0-9]|\.[1-9])", re.I)
+
+
 class NoticeIndex:
-    """Winnowed grams of the templates, and alignment around a document's hits."""
+    """Winnowed grams of the templates, and alignment around a document's hits.
+
+    Where ``NAMES`` has the name that a template ends with, a passage must hold it whole.
+    """
 
     def __init__(self, notices: Mapping[str, str]):
         self.words = {k: [w.lower() for w in WORD.findall(v.encode())] for k, v in notices.items()}
+        self.names = {k: _whole_name(NAMES[k]) for k, v in notices.items() if k in NAMES and v.endswith(NAMES[k])}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, text in notices.items():
             hashes, _ = grams(text.encode())
@@ -94,8 +138,10 @@ class NoticeIndex:
                 letters, slack = sum(map(len, self.words[name])), 6 * BAND
                 low, high = max(begin - slack, 0), min(begin + letters + slack, len(places)) - 1
                 start, end = self._whole_words(data, int(places[low]), int(places[high]) + 1)
+                if not self._named(name, data, start, end):
+                    continue
                 match = self._around(name, data, start, end, int(places[at]))
-                if match and match[0] >= MIN_COVERAGE * len(self.words[name]):
+                if match and match[0] >= MIN_COVERAGE * len(self.words[name]) and self._named(name, data, *match[1:]):
                     found.append((match[0], match[0] / len(self.words[name]), -(match[2] - match[1]), name, match[1], match[2]))
         best: list[tuple[str, float, int, int]] = []
         # Of overlapping notices, the one with the most matching words in the tightest span stands.
@@ -104,9 +150,16 @@ class NoticeIndex:
             place = bisect_left(chosen, (start, end))
             if (not place or chosen[place - 1][1] <= start) and (place == len(chosen) or end <= chosen[place][0]):
                 chosen.insert(place, (start, end))
-                best.append((name, coverage, start, end))
+                best.append((name.partition("/")[0], coverage, start, end))
         return sorted(best, key=lambda b: b[2])
 
+    def _named(self, name: str, data: bytes, start: int, end: int) -> bool:
+        """Whether the license's own name lies between ``start`` and ``end``."""
+        if name not in self.names:
+            return True
+        found = self.names[name].search(data, start, end + 2)  # with what may go on a version number
+        return found is not None and found.end() <= end
+
     def _around(self, name: str, data: bytes, start: int, end: int, hit: int) -> tuple[int, int, int] | None:
         """The best match between ``start`` and ``end`` that spans ``hit``; other copies of the notice may lie beside it."""
         words = [(m[0].lower(), m.start() + start, m.end() + start) for m in WORD.finditer(data[start:end])]

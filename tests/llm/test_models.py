@@ -95,6 +95,25 @@ def test_license_notices(spark, text, want):
     assert all(text[r["start"]:r["end"]] == r["passage"] for r in rows)
 
 
+@pytest.mark.parametrize("text, want", [
+    ("licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+    ("licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+    ("licensed under the GNU General Public License, version 3.0", ["GPL-3.0"]),
+    ("licensed under the GNU General Public License, version 2.7", []),
+    ("Licensed under CC BY 3.0", ["CC-BY-3.0"]), ("Licensed under CC BY-NC-SA 4.0", ["CC-BY-NC-SA-4.0"]), ("Licensed under CC BY 7.0", []),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 2 of the License", ["GPL-2.0-or-later"]),
+    ("(c) A. All rights reserved.", ["All-rights-reserved"]), ("all of the rights are reserved", [])])
+def test_notices_are_told_apart_by_name_and_version(text, want):
+    assert [f[0] for f in licenses.NoticeIndex(licenses.NOTICES).find(text.encode())] == want
+
+
+def test_each_notice_is_found_under_its_own_license():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for name, text in licenses.NOTICES.items():
+        assert [f[:2] for f in index.find(f"x. {text}. y".encode())] == [(name.partition("/")[0], 1.0)]
+
+
 def test_neighbouring_notices_are_all_found_and_none_overlap():
     index = licenses.NoticeIndex(licenses.NOTICES)
     names = ["CC-BY-4.0", "CC-BY-4.0", "MIT", "GPL-3.0", "MIT", "CC-BY-SA-4.0", "CC-BY-4.0"]
