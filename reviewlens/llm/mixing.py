@@ -25,7 +25,7 @@ MIN_DOCUMENTS = 5
 MAX_LABELLED = 20_000
 STEPS = 20
 TOLERANCE = 1e-3
-SNAP = 0.1  # a rate this close to a whole number is that number
+SNAP = 0.01  # a rate this close to 1 is 1
 
 WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -113,10 +113,14 @@ def posteriors(text: Column, model: DomainModel) -> Column:
 
 
 def _rate(steps: list[np.ndarray], highest: float) -> Column:
-    """A document's rate after gradient steps, each projected onto 0 to ``highest``."""
+    """A document's rate after gradient steps, each projected onto 0 to ``highest``.
+
+    A rate within ``SNAP`` of 1 is 1, so residue of the fit doesn't thin out or repeat what is to be kept as it is.
+    """
     taken = F.array(*(F.array(*(F.lit(float(x)) for x in step)) for step in steps))
     move = lambda step: F.aggregate(F.zip_with("p", step, lambda p, s: p * s), F.lit(0.0), lambda total, x: total + x)
-    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.least(F.lit(highest), F.greatest(F.lit(0.0), rate - move(step))))
+    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.least(F.lit(highest), F.greatest(F.lit(0.0), rate - move(step))),
+                       lambda rate: F.when(F.abs(rate - 1) <= SNAP, 1.0).otherwise(rate))
 
 
 def fit_rates(scored: DataFrame, domains: tuple[str, ...], weights: Mapping[str, float], highest: float = 4.0) -> Column:
@@ -161,18 +165,16 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, fl
     """Tokens, domain probabilities, rate and copies of each row of ``docs`` (doc_id, text).
 
     ``copies`` is the rate rounded up or down at random, so that it is met on
-    average; the draw depends on doc_id alone. A rate within ``SNAP`` of a whole
-    number is rounded to it, so rounding residue doesn't thin out a domain that is
-    to be kept whole. Null text counts as empty. Returns a struct ``row`` with the
-    row itself beside these columns. An empty table gives no rows.
+    average; the draw depends on doc_id alone. Null text counts as empty. Returns a
+    struct ``row`` with the row itself beside these columns. An empty table gives no
+    rows.
     """
     model = train_domains(docs, labelled)
     scored = materialise(docs.select(F.struct("*").alias("row"), posteriors(F.col("text"), model).alias("scored")).select(
         "row", "scored.tokens", "scored.p"), "domain-posteriors")
     rated = scored.withColumn("rate", fit_rates(scored.select("tokens", "p"), model.domains, weights))
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
-    near = F.abs(F.col("rate") - F.round("rate")) <= SNAP
-    copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + draw)).cast("int")
+    copies = F.floor(F.col("rate") + draw).cast("int")
     named = F.map_from_arrays(F.array(*map(F.lit, model.domains)), F.col("p"))
     return rated.select("row", "tokens", named.alias("domains"), "rate", copies.alias("copies"))
 

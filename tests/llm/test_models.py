@@ -44,6 +44,17 @@ def test_mixing_lowers_toxic_text_and_keeps_the_rest(spark, sf001):
     assert (rows[rows["toxic"] == 1]["copies"] > 0).mean() <= 0.4
 
 
+@pytest.mark.parametrize("every", [3, 20])
+def test_copies_meet_the_targets(spark, every):
+    # Texts made up for the test: one in ``every`` is toxic.
+    rows = [(i, f"{'nasty insult' if i % every == 0 else 'friendly greeting'} number {i}", "toxic" if i % every == 0 else "clean") for i in range(12_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    mixed = mixing.mix_documents(docs, docs.where("doc_id < 2000").select("doc_id", "domain"), queries.DOMAIN_WEIGHTS)
+    tokens = {r["domain"]: r["n"] for r in mixed.groupBy("row.domain").agg(F.sum(F.col("tokens") * F.col("copies")).alias("n")).collect()}
+    assert tokens["toxic"] / sum(tokens.values()) == pytest.approx(0.03, abs=0.006)
+    assert tokens["clean"] == pytest.approx(4 * sum(r[2] == "clean" for r in rows), rel=0.01)
+
+
 def test_mixing_takes_odd_rows(spark):
     labelled = spark.createDataFrame([(1, "a"), (5, "b"), (None, "a"), (7, None)], "doc_id long, domain string")
     for labels in (labelled, labelled.limit(0)):
