@@ -36,7 +36,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        # Added tokens such as <|endoftext|> are matched before a text is split, so a text that has one is encoded in one piece.
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._line_break = self._ids(["\n"])[0][0]
         self._known: dict[str, bytes] = {}
 
@@ -82,6 +83,8 @@ class WordEncoder:
         """Ids of each text (null counts as empty) followed by ``end_id``."""
         texts, end = pc.fill_null(texts, ""), np.array([end_id], np.uintc)
         whole = pc.or_(pc.match_substring(texts, "\0"), pc.match_substring_regex(texts, INNER_SPACE))
+        for token in self._added:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
         marked = [WORD_END.sub("\0\\g<0>\0", t) for t in texts.filter(pc.invert(whole)).to_pylist()]
         split = pc.split_pattern(pc.replace_substring(pa.array(marked, texts.type), " ", "\0 "), "\0")
         # Each different word is looked up once; its ids are then laid out wherever it occurs.

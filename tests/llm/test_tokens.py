@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -21,7 +21,6 @@ from tests.llm.rows import ODD, no_docs, odd_docs
 def whole():
     """Encodes whole texts at once."""
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -29,12 +28,12 @@ ENCODER = None
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab'sé漢1 \n\t.,!  \0"), max_size=30))
-def test_words_encode_like_whole_texts(text):
+@given(st.lists(st.sampled_from([*"ab'sé漢1 \n\t.,!  \0", "<|endoftext|>"]), max_size=30).map("".join))
+@example("a<|endoftext|>b")
+def test_words_encode_like_whole_texts(whole, text):
     global ENCODER
     ENCODER = ENCODER or WordEncoder(tokenizer_file())
-    tokenizer = ENCODER._tokenizer
-    assert ENCODER.encode(pa.array([text], pa.string()), 9)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 9]
+    assert ENCODER.encode(pa.array([text], pa.string()), 9)[0].tolist() == [*whole(text), 9]
 
 
 def test_records_round_trip_in_id_order(spark, whole):
