@@ -12,14 +12,19 @@ import html as html_text
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCHEMA = "page_id long, url string, text string"
-GROUP_PAGES = 256  # pages of one host whose trees are aligned together
-GROUP_CHARS = 32_000_000
+from reviewlens.llm.storage import materialise
+from reviewlens.operators.joins import spread
+
+TREES = "host string, page_id long, url string, shape string, tree string, texts array<string>"
+PLACED = "host string, page_id long, url string, texts array<string>, places array<long>"
+SLICE = 256  # pages turned into Python objects at once
+KNOWN_PAIRS = 50_000  # matches that a task remembers
 MIN_PAGES = 5  # different pages needed before a repeated text counts as template
 MAX_DEPTH = 200  # elements nested deeper don't get a level of their own; their text stays
 CONSTANT = 0.9  # share of a host's pages that have the same text at one place
@@ -47,6 +52,8 @@ TOKEN = re.compile(
     r"|</?[a-zA-Z][^>]*>", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[a-z0-9]+")
+NO_BRACKETS = str.maketrans("()", "__")
+PART = re.compile(r"([^() ]+)\(|#|\)")
 
 
 class Node:
@@ -87,11 +94,12 @@ def _open_inline(stack: list[Node], tag: str) -> int:
 
 
 def _melt(node: Node) -> list[Node]:
-    """The node's children without inline elements; texts that only these part become one."""
+    """The node's children without those beside the article and inline ones; texts that only inline ones part become one."""
     out: list[Node] = []
     for child in node.children:
-        inline = child.tag in INLINE
-        for part in ([] if child.beside else _melt(child)) if inline else [child]:
+        if child.beside:
+            continue
+        for part in _melt(child) if child.tag in INLINE else [child]:
             if part.tag == "#text" and out and out[-1].goes_on:
                 out[-1].text += part.text
                 out[-1].goes_on = part.goes_on
@@ -137,8 +145,22 @@ def _keep_wrappers(root: Node) -> None:
         node.beside = False
 
 
+def _has_article(node: Node, inside: bool = False) -> bool:
+    """Whether an article or main element has text."""
+    inside = inside or node.tag in ARTICLE
+    return any(inside if c.tag == "#text" else _has_article(c, inside) for c in node.children)
+
+
+def _only_article(node: Node) -> None:
+    """Drop texts outside article and main elements."""
+    if node.tag not in ARTICLE:
+        node.children = [c for c in node.children if c.tag != "#text"]
+        for child in node.children:
+            _only_article(child)
+
+
 def parse(html: str) -> Node:
-    """The tree of block elements; inline markup melts into the text around it."""
+    """The tree of block elements that may be the article; inline markup melts into the text around it."""
     root = Node("#root", "#root", False)
     stack, words, at = [root], [], 0
 
@@ -185,7 +207,7 @@ def parse(html: str) -> Node:
                 del stack[block:]
             elif stack[-1].tag == "p":
                 stack.pop()
-            node = Node(tag, tag, _beside(tag, attributes, any(n.tag in ARTICLE for n in stack)))
+            node = Node(tag, tag.translate(NO_BRACKETS), _beside(tag, attributes, any(n.tag in ARTICLE for n in stack)))
             stack[-1].children.append(node)
             if not attributes.endswith("/") and len(stack) < MAX_DEPTH:
                 stack.append(node)
@@ -193,6 +215,8 @@ def parse(html: str) -> Node:
     flush()
     _keep_wrappers(root)
     _tidy(root)
+    if _has_article(root):
+        _only_article(root)
     return root
 
 
@@ -263,39 +287,96 @@ class Matcher:
                     yield from self.places(left[i][0], node, (*path, i))
 
 
-def texts(node: Node, beside: bool = False, in_article: bool = False) -> Iterator[tuple[Node, bool]]:
-    """Texts in page order that aren't beside the article, and whether they are inside one."""
+def write_tree(node: Node, texts: list[str]) -> str:
+    """The tree as a string, in the form of a shape but with every node; its texts are added to ``texts``."""
     if node.tag == "#text":
-        yield node, in_article
-    elif not node.beside:
-        for child in node.children:
-            yield from texts(child, beside, in_article or node.tag in ARTICLE)
+        texts.append(node.text)
+        return "#"
+    return f"{node.label}({' '.join([write_tree(c, texts) for c in node.children])})"
+
+
+def read_tree(tree: str, texts: list[str]) -> Node:
+    """The tree that :func:`write_tree` or :func:`shape` wrote; texts beyond those given are empty."""
+    top = Node("", "", False)
+    stack, following = [top], iter(texts)
+    for part in PART.finditer(tree):
+        if part[0] == ")":
+            stack.pop()
+        elif part[0] == "#":
+            stack[-1].children.append(Node("#text", "#", False, next(following, "")))
+        else:
+            stack[-1].children.append(Node(part[1], part[1], False))
+            stack.append(stack[-1].children[-1])
+    shape(top.children[0])
+    return top.children[0]
+
+
+def text_nodes(node: Node) -> Iterator[Node]:
+    """Texts in page order."""
+    if node.tag == "#text":
+        yield node
+    for child in node.children:
+        yield from text_nodes(child)
+
+
+class Aligner:
+    """Finds where the texts of pages stand in the structure that is commonest on their host."""
+
+    def __init__(self):
+        self._matcher, self._references = Matcher(), {}
+
+    def places(self, reference: str, tree: str, texts: list[str]) -> list[int | None]:
+        """For each text a number for the text and its place in ``reference``; None if it has no place there."""
+        if len(self._matcher._known) > KNOWN_PAIRS or len(self._references) > KNOWN_PAIRS:
+            self.__init__()
+        if reference not in self._references:
+            self._references[reference] = read_tree(reference, [])
+        page = read_tree(tree, texts)
+        at = {id(node): place for place, node in self._matcher.places(self._references[reference], page)}
+        number = lambda n: int.from_bytes(blake2b(f"{at[id(n)]} {n.text}".encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+        return [number(n) if id(n) in at else None for n in text_nodes(page)]
 
 
 def extract(pages: list[str]) -> list[str]:
-    """The main text of each of one host's pages."""
-    trees = [parse(p) for p in pages]
-    for tree in trees:
-        shape(tree)
-    content = [list(texts(t)) for t in trees]
+    """The main text of each of one host's pages, which fit into memory; :func:`extract_pages` takes whole tables."""
+    trees, contents = [parse(p) for p in pages], [[] for _ in pages]
+    written = [write_tree(t, c) for t, c in zip(trees, contents)]
+    shapes = Counter(shape(t) for t, c in zip(trees, contents) if c)
+    different = len({tuple(c) for c in contents if c})
+    if different < MIN_PAGES:
+        return ["\n\n".join(c) for c in contents]
+    reference, aligner = max((n, s) for s, n in shapes.items())[1], Aligner()
+    placed = [aligner.places(reference, t, c) for t, c in zip(written, contents)]
     # Copies of one article would make its own text look constant, so they count once.
-    different = {tuple(n.text for n, _ in c): i for i, c in reversed(list(enumerate(content)))}
-    template: set[tuple] = set()
-    # The commonest structure among pages with text stands for the template.
-    common = Counter(t.shape for t, c in zip(trees, content) if c).most_common(1)
-    matcher, reference = Matcher(), next((t for t in trees if common and t.shape == common[0][0]), trees[0])
-    if len(different) >= MIN_PAGES:
-        seen: Counter = Counter()
-        for i in different.values():
-            seen.update({(place, node.text) for place, node in matcher.places(reference, trees[i])})
-        template = {k for k, n in seen.items() if n >= CONSTANT * len(different)}
-    out = []
-    for tree, found in zip(trees, content):
-        constant = {id(n) for place, n in matcher.places(reference, tree) if (place, n.text) in template} if template else ()
-        if any(inside for _, inside in found):
-            found = [x for x in found if x[1]]
-        out.append("\n\n".join(n.text for n, _ in found if id(n) not in constant))
-    return out
+    seen = Counter(place for place, _ in {(p, tuple(c)) for c, places in zip(contents, placed) for p in places if p is not None})
+    return ["\n\n".join(t for t, p in zip(c, places) if seen[p] < CONSTANT * different) for c, places in zip(contents, placed)]
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE).to_pylist()
+
+
+def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([("host", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("shape", pa.string()),
+                        ("tree", pa.string()), ("texts", pa.list_(pa.string()))])
+    for rows in _slices(batches):
+        for row in rows:
+            tree, row["texts"] = parse(row.pop("html")), []
+            row["tree"], row["shape"] = write_tree(tree, row["texts"]), shape(tree)
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
+def _place_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    aligner = Aligner()
+    schema = pa.schema([("host", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("texts", pa.list_(pa.string())),
+                        ("places", pa.list_(pa.int64()))])
+    for rows in _slices(batches):
+        for row in rows:
+            reference, tree = row.pop("reference"), row.pop("tree")
+            row["places"] = aligner.places(reference, tree, row["texts"]) if reference else []
+        yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
@@ -303,32 +384,23 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by a blank line; the text is empty if there is none. Null
     html counts as empty; pages without a url form a host of their own; repeated
-    rows each give a row. Other columns are ignored.
+    rows each give a row. Other columns are ignored. A host's template is learned
+    from all its pages, so a text doesn't depend on how the pages are partitioned.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, held, size = None, [], 0
-
-        def flush() -> pa.RecordBatch:
-            ids, urls, bodies = zip(*held)
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(extract(bodies), pa.string())],
-                                              ["page_id", "url", "text"])
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, GROUP_PAGES):
-                for own, page_id, url, body in zip(*(c.to_pylist() for c in batch.slice(at, GROUP_PAGES).columns)):
-                    if held and (own != host or len(held) >= GROUP_PAGES or size >= GROUP_CHARS):
-                        yield flush()
-                        held, size = [], 0
-                    host = own
-                    held.append((page_id, url, body))
-                    size += len(body)
-        if held:
-            yield flush()
-
     url = F.col("url").cast("string")
     host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
     rows = pages.select(host.alias("host"), F.col("page_id").cast("long").alias("page_id"), url.alias("url"), F.coalesce("html", F.lit("")).alias("html"))
-    # Hosts stay together; within one, pages come in random order, and a large host spans several partitions.
-    drawn = rows.withColumn("draw", F.xxhash64("page_id", "url"))
-    ordered = drawn.repartitionByRange("host", "draw").sortWithinPartitions("host", "draw", "page_id", "html")
-    return ordered.select("host", "page_id", "url", "html").mapInArrow(run, SCHEMA)
+    trees = materialise(spread(rows).mapInArrow(_parse_pages, TREES), "page-trees")
+    filled = trees.where("size(texts) > 0")
+    common = filled.groupBy("host", "shape").count().groupBy("host").agg(F.max(F.struct("count", "shape"))["shape"].alias("reference"))
+    # Copies of one article would make its own text look constant, so they count once.
+    different = filled.select("host", F.xxhash64("texts").alias("content")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    hosts = materialise(common.join(different.where(F.col("pages") >= MIN_PAGES), "host"), "page-hosts")
+    placed = trees.join(hosts.select("host", "reference"), "host", "left").select(
+        "host", "page_id", "url", "tree", "texts", "reference").mapInArrow(_place_texts, PLACED)
+    seen = placed.select("host", F.xxhash64("texts").alias("content"), F.explode("places").alias("place")).where("place IS NOT NULL").distinct()
+    constant = seen.groupBy("host", "place").count().join(hosts.select("host", "pages"), "host").where(F.col("count") >= CONSTANT * F.col("pages"))
+    # At most as many places as a page has texts, by and large.
+    templates = materialise(constant.groupBy("host").agg(F.collect_list("place").alias("template")), "page-templates")
+    varies = lambda text, at: ~F.coalesce(F.array_contains("template", F.get("places", at)), F.lit(False))
+    return placed.join(templates, "host", "left").select("page_id", "url", F.array_join(F.filter("texts", varies), "\n\n").alias("text"))

@@ -94,3 +94,11 @@ def test_odd_pages(spark):
     assert sorted((r["page_id"], r["text"]) for r in found) == [
         (1, "same"), (2, ""), (3, "same"), (4, ""), (5, "été WARC/1.1"), (6, "deep"), (7, ""), (7, "a < b <a href='")]
     assert extraction.extract_pages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_all_pages_of_a_large_host_lose_its_template(spark):
+    rows = [(i, f"http://a.example/{i}", page(f"Title {i}", f"Text {i}.")) for i in range(260)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 90):
+        found = extraction.extract_pages(pages.repartition(parts)).collect()
+        assert {r["page_id"]: r["text"] for r in found} == {i: f"Title {i}\n\nText {i}." for i in range(260)}
