@@ -12,12 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm import (
-    exact_dedup, extraction, licenses, mixing, neighbours, packing, quality, simhash, token_records, warc)
+    exact_dedup, extraction, licenses, line_dedup, mixing, neighbours, packing, quality, simhash, token_records, warc, whitening)
 from reviewlens.session import work_dir
 from reviewlens.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 DOMAIN_WEIGHTS = {"clean": 0.97, "toxic": 0.03}
+GRID = 64  # steps of the whole-number grid that vectors are put on, by unit of length
+GRID_ZERO = 1_000_000  # keeps all grid values positive
+
+# What document_lines returns.
+DOCUMENT_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS nr, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(trim(line, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key FROM lines
+), first AS (
+    SELECT key, min(doc_id) AS first_id FROM keyed WHERE length(key) >= 10 GROUP BY key HAVING count(DISTINCT doc_id) > 1
+), marked AS (
+    SELECT doc_id, nr, line, first_id IS NOT NULL AND doc_id > first_id AS dropped FROM keyed LEFT JOIN first USING (key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY nr) FILTER (NOT dropped), '')) AS kept_sha256
+FROM marked GROUP BY doc_id"""
 
 
 def tokenizer_file() -> str:
@@ -93,3 +112,20 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
     mixed = mixing.mix_documents(docs.select("doc_id", "text"), labelled_domains(labels), DOMAIN_WEIGHTS)
     return mixed.select("row.doc_id", "tokens", "domains", "rate", "copies")
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, and its text without those that an earlier document holds."""
+    kept = line_dedup.drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened coordinates of all vectors along their 32 leading components.
+
+    The vectors are put on a grid of whole numbers first, so that all sums are exact.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    finite = F.forall(vector, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
+    rows = read_table(spark, tables_dir, "embeddings").where(finite)
+    return whitening.whiten(rows.select("vec_id", F.transform(vector, lambda c: F.floor(c * GRID) + GRID_ZERO).alias("vector")))
