@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import filesystem
+from reviewlens.llm.storage import filesystem, materialise
 from reviewlens.session import work_dir
 
 MIN_CHARS = 10
@@ -34,6 +34,7 @@ SLICE_BITS = 1 << 20
 MAX_BITS = 1 << 30  # 128 MB, read by every Python worker
 MARKS_AT_ONCE = 4_000_000
 BATCH_TEXTS = 500
+COMMON_LINES = 1000
 
 MARKS_SCHEMA = "slice int, once binary, twice binary"
 KEPT_SCHEMA = "doc_id long, text binary, n_lines long, n_dropped long"
@@ -191,8 +192,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, max_bits: i
     suspects.write.parquet(f"{folder}/suspects")
     suspects = spark.read.schema("line binary, doc_id long").parquet(f"{folder}/suspects")
     # Two documents hold a line if its smallest and largest doc_id differ: partial sums keep common lines small.
-    first = suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    drops = suspects.join(first.select("line", "first"), "line").where("doc_id > first").groupBy("doc_id").agg(
-        F.collect_set("line").alias("drops"))
+    first = suspects.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+    first = materialise(first.where("first < last").select("line", "first", "holders"), "first-holders")
+    # At most COMMON_LINES lines hold that share of all suspects each: they travel to the suspects, not to one task.
+    common = F.col("holders") * COMMON_LINES >= suspects.count()
+    near = suspects.join(F.broadcast(first.where(common).select("line", "first")), "line", "left")
+    far = near.where("first IS NULL").select("line", "doc_id").join(first.where(~common).select("line", "first"), "line")
+    later = near.select("line", "doc_id", "first").union(far.select("line", "doc_id", "first")).where("doc_id > first")
+    drops = later.groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
     kept = rows.join(drops, "doc_id", "left").select("doc_id", "text", "drops").mapInArrow(lambda b: _strip(b, min_chars), KEPT_SCHEMA)
     return kept.withColumn("text", F.col("text").cast("string"))
