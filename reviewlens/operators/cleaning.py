@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.text import has_text
-from reviewlens.operators.sequence import DEFAULT_BUCKET_WIDTH, assign_gap_free_ids, suggest_bucket_width
+from reviewlens.operators.sequence import assign_gap_free_ids
 
 # Rows equal in these columns are repeats; the full timestamp is compared.
 DEDUP_KEY = ("review_text", "bank", "rating", "date")
@@ -68,22 +68,15 @@ def survivors(raw: DataFrame) -> DataFrame:
 
 
 def assign_review_ids(df: DataFrame, order_col: str = "ingest_seq", id_col: str = "review_id",
-                      start: int = 0, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                      start: int = 0, partitions: int | None = None) -> DataFrame:
     """Number rows from ``start`` without gaps in ``order_col`` order."""
-    return assign_gap_free_ids(df, [order_col], id_col, start=start, bucket_width=bucket_width)
+    return assign_gap_free_ids(df, [order_col], id_col, start=start, partitions=partitions)
 
 
-def clean_reviews(raw: DataFrame, start_id: int = 0, keep_order_col: bool = False,
-                  bucket_width: int | None = None) -> DataFrame:
-    """Dedup -> drop missing -> drop blank -> UTC day -> rename -> gap-free ids.
-
-    Without ``bucket_width`` one is derived from the landing-sequence range of
-    the raw rows (a single-column pass over the scan).
-    """
-    if bucket_width is None:
-        bucket_width = suggest_bucket_width(raw, "ingest_seq")
+def clean_reviews(raw: DataFrame, start_id: int = 0, keep_order_col: bool = False) -> DataFrame:
+    """Dedup -> drop missing -> drop blank -> UTC day -> rename -> gap-free ids."""
     kept = normalize_date(survivors(raw)).withColumnRenamed("review_text", "review")
-    numbered = assign_review_ids(kept, start=start_id, bucket_width=bucket_width)
+    numbered = assign_review_ids(kept, start=start_id)
     cols = ["review_id", "review", "rating", "date", "source", "bank"]
     return numbered.select(*cols, *(["ingest_seq"] if keep_order_col else []))
 

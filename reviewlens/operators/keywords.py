@@ -6,15 +6,20 @@ Layout for scale:
   so no shuffle by review is needed for tf;
 * the vocabulary is one word-count aggregation (partial per task, so a hot
   term is pre-aggregated before the shuffle) followed by a top-k;
-* the fitted vocabulary holds at most ``max_features`` terms by
-  construction, so it is broadcast to the weighting join;
-* per-group sums are a partial aggregation over (group, term) pairs, whose
-  number is bounded by groups x max_features.
+* the fitted vocabulary holds at most ``max_features`` terms by construction, so
+  every task has it whole, and a review's weights are one sparse vector in its own
+  row: neither weighting nor normalising needs a shuffle;
+* groups add these vectors up, in each task first.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Sequence
+
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +27,7 @@ from pyspark.sql import types as T
 from reviewlens.functions.text import ngrams, run_counts, run_starts
 from reviewlens.operators.dictionaries import Lemmas, StopWords, with_keyword_tokens
 from reviewlens.operators.themes import theme_distribution
+from reviewlens.sources.tables import write_stage
 
 MAX_FEATURES = 1000
 TOP_K = 15
@@ -31,16 +37,16 @@ _COUNTS = "array<struct<term:string,tf:int>>"
 
 
 def corpus(df: DataFrame, stop_words: StopWords, lemmas: Lemmas, text_col: str = "review",
-           id_col: str = "review_id", group_col: str = "bank") -> DataFrame:
-    """Reviews whose normalised text keeps a token, with their term counts."""
-    texts = df.select(F.col(id_col).alias("review_id"), F.col(group_col).alias("bank"), F.col(text_col).alias("text"))
-    rows = with_keyword_tokens(texts, "text", stop_words, lemmas).select("review_id", "bank", "tokens")
+           id_col: str = "review_id", group_col: str = "bank", keep: Sequence[str] = ()) -> DataFrame:
+    """Reviews with the counts of their terms, none if no token is left, and the columns to ``keep``."""
+    texts = df.select(F.col(id_col).alias("review_id"), F.col(group_col).alias("bank"), F.col(text_col).alias("text"), *keep)
+    rows = with_keyword_tokens(texts, "text", stop_words, lemmas).select("review_id", "bank", *keep, "tokens")
     # Steps of their own, so that each review's terms are sorted and measured once.
-    terms = rows.select("review_id", "bank", F.array_sort(ngrams(F.col("tokens"))).alias("terms"))
+    terms = rows.select("review_id", "bank", *keep, F.array_sort(ngrams(F.col("tokens"))).alias("terms"))
     runs = terms.withColumn("starts", run_starts("terms"))
     # Reviews left without tokens keep an empty array instead of being filtered
     # out here: a filter would be pushed below and recompute the normalisation.
-    return runs.select("review_id", "bank", run_counts("terms", "starts").alias("counts"))
+    return runs.select("review_id", "bank", *keep, run_counts("terms", "starts").alias("counts"))
 
 
 def vocabulary(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
@@ -64,24 +70,37 @@ def vocabulary(docs: DataFrame, max_features: int = MAX_FEATURES) -> DataFrame:
     return ranked.select("term", "total_tf", "df", "idf", "rank")
 
 
-def weights(docs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """L2-normalised tf x idf of every vocabulary term in every review.
+def with_vectors(docs: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``docs`` with the L2-normalised tf x idf of their vocabulary terms as a sparse vector.
 
-    The vocabulary has at most ``max_features`` rows by construction, so it
-    is broadcast: each term is a hash lookup and the review rows are not
-    shuffled for the join. The norm needs one shuffle by review, of the
-    (review, vocabulary term) pairs only, which is the size of the output.
+    Place i of a vector belongs to the term of rank i + 1. ``vocab`` has at most as many
+    rows as there are places, and is collected.
     """
-    items = docs.select("review_id", "bank", F.explode("counts").alias("c")).select(
-        "review_id", "bank", F.col("c.term").alias("term"), F.col("c.tf").alias("tf"))
-    joined = items.join(F.broadcast(vocab.select("term", "idf")), "term", "inner")
-    w = F.col("tf").cast("double") * F.col("idf")
-    norm = F.sqrt(F.sum(w * w).over(Window.partitionBy("review_id")))
-    return joined.select("review_id", "bank", "term", (w / norm).alias("weight"))
+    fitted = sorted(vocab.select("rank", "term", "idf").collect())
+    terms, idf = [r["term"] for r in fitted] or [""], Vectors.dense([r["idf"] for r in fitted] or [0.0])
+    each = F.flatten(F.transform(F.col("counts").cast(_COUNTS), lambda c: F.array_repeat(c["term"], c["tf"])))
+    counted = CountVectorizerModel.from_vocabulary(terms, inputCol="__terms", outputCol="__tf").transform(docs.withColumn("__terms", each))
+    weighted = ElementwiseProduct(scalingVec=idf, inputCol="__tf", outputCol="__weights").transform(counted)
+    return Normalizer(inputCol="__weights", outputCol="vector").transform(weighted).drop("__terms", "__tf", "__weights")
+
+
+def _named(places: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Vector places with their terms."""
+    return places.join(F.broadcast(vocab.select((F.col("rank") - 1).alias("place"), "term")), "place")
+
+
+def weights(vectors: DataFrame, vocab: DataFrame) -> DataFrame:
+    """The weight of every vocabulary term in every review that has one."""
+    parts = F.unwrap_udt("vector")
+    items = vectors.select("review_id", "bank", F.explode(F.arrays_zip(parts["indices"].alias("place"), parts["values"].alias("weight"))).alias("i"))
+    return _named(items.select("review_id", "bank", "i.place", "i.weight"), vocab).select("review_id", "bank", "term", "weight")
 
 
-def keyword_scores(weighted: DataFrame) -> DataFrame:
-    return weighted.groupBy("bank", "term").agg(F.sum("weight").alias("score"))
+def keyword_scores(vectors: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Sum of the weights per group and term, without a row per review and term."""
+    sums = vectors.groupBy("bank").agg(vector_to_array(Summarizer.sum(F.col("vector"))).alias("sums"))
+    places = sums.select("bank", F.posexplode("sums").alias("place", "score")).where("score > 0")
+    return _named(places, vocab).select("bank", "term", "score")
 
 
 def top_keywords(scores: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -94,14 +113,12 @@ def top_keywords(scores: DataFrame, k: int = TOP_K) -> DataFrame:
 def fit_and_rank(df: DataFrame, stop_words: StopWords, lemmas: Lemmas, text_col: str = "review",
                  group_col: str = "bank", max_features: int = MAX_FEATURES, k: int = TOP_K):
     """Corpus, vocabulary, weights, scores and top terms of one table."""
-    # The corpus feeds both the vocabulary and the weights; keeping it avoids
-    # normalising every text twice. A lost block is rebuilt from its lineage.
-    docs = corpus(df, stop_words, lemmas, text_col=text_col, group_col=group_col).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    vocab = vocabulary(docs, max_features)
-    weighted = weights(docs, vocab)
-    scores = keyword_scores(weighted)
-    return docs, vocab, weighted, scores, top_keywords(scores, k)
+    # Written once, since both the vocabulary and the weights read it.
+    docs = write_stage(corpus(df, stop_words, lemmas, text_col=text_col, group_col=group_col), "term-counts")
+    vocab = write_stage(vocabulary(docs, max_features), "vocabulary")
+    vectors = with_vectors(docs, vocab)
+    scores = keyword_scores(vectors, vocab)
+    return docs, vocab, weights(vectors, vocab), scores, top_keywords(scores, k)
 
 
 def theme_summary(df: DataFrame, stop_words: StopWords, lemmas: Lemmas, text_col: str = "review",

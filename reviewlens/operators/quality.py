@@ -46,6 +46,11 @@ def check_rating_range(df: DataFrame, low: int = 1, high: int = 5, column: str =
                          bad.alias("observed"), (bad == 0).alias("passed")))
 
 
+def allow_faulty(checks: DataFrame, rows: int) -> DataFrame:
+    """The checks, of which those that count faulty rows also pass with up to ``rows`` of them."""
+    return checks.withColumn("passed", F.col("passed") | ((F.col("check") != "min_rows") & (F.col("observed") <= rows)))
+
+
 def enforce(checks: DataFrame) -> DataFrame:
     """Raise when any check failed; otherwise return the (tiny) result unchanged."""
     rows = checks.collect()

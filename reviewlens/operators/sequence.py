@@ -1,11 +1,10 @@
 """Gap-free row numbers in a global order, without a single-task window.
 
-A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task. Instead rows are cut into buckets of at most ``bucket_width`` consecutive
-order values; the small table of bucket sizes gets a running sum (one row per
-bucket), and each row's id is its bucket's offset plus its rank inside the
-bucket. The only shuffle of the data is the one by bucket, which the join to
-the offsets and the per-bucket window share.
+A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task.
+Instead the rows are range-partitioned by the order columns and sorted within each
+partition, so a row's number is the number of rows in all earlier partitions plus
+its place in its own. The running sum has one row per partition, however the order
+values are spread.
 """
 
 from __future__ import annotations
@@ -15,55 +14,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.session import parallelism
+from reviewlens.sources.tables import write_stage
 
-DEFAULT_BUCKET_WIDTH = 1 << 20
-MIN_BUCKETS_PER_CORE = 4
+PLACE_BITS = 33  # Spark's increasing ids hold the row's place within its partition in the low bits
 
 
-def suggest_bucket_width(df: DataFrame, order_col: str, cap: int = DEFAULT_BUCKET_WIDTH) -> int:
-    """A bucket width giving several buckets per core, never above ``cap`` rows.
+def partition_offsets(placed: DataFrame) -> DataFrame:
+    """part, offset: rows in all earlier partitions, one row per partition that has any."""
+    sizes = placed.groupBy(F.shiftright("__place", PLACE_BITS).alias("part")).agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
 
-    One pass over a single long column (min and max). Small inputs get narrow
-    buckets, so the numbering and everything after it stay parallel; large
-    inputs get ``cap``-row buckets, keeping the offset table small.
-    """
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return cap
-    cores = parallelism(df.sparkSession)
-    wanted = max(1, cores * MIN_BUCKETS_PER_CORE)
-    return int(max(1, min(cap, (int(hi) - int(lo)) // wanted + 1)))
 
+def place_rows(df: DataFrame, order_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned in ``order_cols`` order, with each row's partition and place.
 
-def floor_div(c, width: int):
-    """Exact floor division of a long column by a positive constant."""
-    return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
+    It is written to the shared work folder: sampled ranges may differ from one run
+    to the next, so the sizes and the places must come from the same one.
+    """
+    order = [F.asc_nulls_first(c) for c in order_cols]
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    return write_stage(ranged.sortWithinPartitions(*order).withColumn("__place", F.monotonically_increasing_id()), "numbered")
 
 
 def assign_gap_free_ids(df: DataFrame, order_cols: Sequence[str], id_col: str,
-                        start: int = 0, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``id_col`` = start + 0-based rank of each row in ``order_cols`` order.
+                        start: int = 0, partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = start + 0-based rank of each row in ``order_cols`` order, nulls first.
 
-    The last order column must be an integral column that is unique within the
-    leading ones (such as a landing sequence number); it bounds every bucket to
-    ``bucket_width`` rows whatever the skew of the leading columns.
+    Rows that are equal in all order columns get neighbouring numbers in any order.
     """
-    *lead, last = list(order_cols)
-    bucket = "__bucket"
-    keys = lead + [bucket]
-    cols = df.columns
-    tagged = df.withColumn(bucket, floor_div(F.col(last).cast("long"), bucket_width))
-    sizes = tagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*[F.col(k).alias(f"__o_{k}") for k in keys],
-                           F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    cond = None
-    for k in keys:
-        eq = tagged[k].eqNullSafe(offsets[f"__o_{k}"])
-        cond = eq if cond is None else cond & eq
-    joined = tagged.join(offsets, cond, "inner")
-    within = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    ids = (F.col("__offset") + F.row_number().over(within) - 1 + F.lit(start)).cast("long")
-    return joined.withColumn(id_col, ids).select(*cols, id_col)
+    placed = place_rows(df, order_cols, partitions)
+    place = F.col("__place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    numbered = placed.withColumn("part", F.shiftright("__place", PLACE_BITS)).join(F.broadcast(partition_offsets(placed)), "part")
+    return numbered.withColumn(id_col, (F.col("offset") + place + F.lit(start)).cast("long")).select(*df.columns, id_col)

@@ -1,24 +1,22 @@
 """Star-schema load: bank dimension, fact rows, row checks and idempotent inserts.
 
-The fact table is a folder of Parquet files (or any list of base tables plus
-an append folder). Parquet has no primary key, so the key is enforced by the
-load itself: rows whose key is already stored, or repeated earlier in the
-batch, are skipped with an anti-join. Re-running a load inserts nothing.
+Parquet tables have no primary key, so the load itself enforces it: rows whose key
+is already stored, or repeated earlier in the batch, are skipped with an anti-join.
+Re-running a load inserts nothing.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.operators import warehouse_tables
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.reports import mean_half_away
-from reviewlens.session import is_missing_path
 
 FACT_COLUMNS = [f.name for f in schemas.FACT_REVIEWS.fields]
 MAX_LABEL_LENGTH = 50
@@ -108,62 +106,66 @@ def insert_if_absent(accepted: DataFrame, stored_keys: DataFrame, key: str = "re
     return firsts.join(stored_keys.select(key), key, "left_anti").drop(order_col)
 
 
-@dataclass
-class FactTable:
-    """A fact table made of read-only base tables plus an append folder."""
+def new_reviews(fact_rows: DataFrame) -> DataFrame:
+    """Fact rows that the warehouse lacks, dealt to its buckets.
+
+    The batch is shuffled once, to the buckets. The search for repeats, the comparison
+    with the stored ids and the append all use that; the stored reviews stay in place.
+    """
+    placed = warehouse_tables.to_buckets(fact_rows)
+    return insert_if_absent(placed, warehouse_tables.stored_reviews(fact_rows.sparkSession)).select(*FACT_COLUMNS)
 
-    spark: SparkSession
-    base_paths: list[str]
-    append_dir: str
 
-    def read(self) -> DataFrame:
-        """Base tables plus every committed load (the load folders add no columns)."""
-        df = self.spark.read.schema(schemas.FACT_REVIEWS).parquet(*self.base_paths).select(*FACT_COLUMNS)
-        try:
-            added = self.spark.read.schema(schemas.FACT_REVIEWS).parquet(self.append_dir)
-        except AnalysisException as exc:
-            if not is_missing_path(exc):
-                raise
-            return df
-        return df.unionByName(added.select(*FACT_COLUMNS))
+def open_warehouse(banks: DataFrame, stored: DataFrame, folder: str) -> None:
+    """Create the typed tables below ``folder`` and fill them with the banks and reviews known so far."""
+    spark = banks.sparkSession
+    warehouse_tables.create_tables(spark, folder, banks, warehouse_tables.buckets_for(stored.count()))
+    warehouse_tables.append_reviews(warehouse_tables.to_buckets(stored))
 
 
-def load_reviews(analyzed: DataFrame, banks: DataFrame, facts: FactTable, quarantine_dir: str,
-                 batch_name: str = "batch") -> DataFrame:
-    """Load analyzed reviews into the fact table; returns outcome counts.
+def load_reviews(analyzed: DataFrame, banks: DataFrame, quarantine_dir: str, batch_name: str = "batch") -> DataFrame:
+    """Load analyzed reviews into the warehouse's typed table; returns outcome counts.
 
-    Every row ends in exactly one outcome: unmatched_bank, rejected
-    (quarantined with reasons), skipped (key already stored or repeated in
-    the batch) or inserted. Each run writes its inserted rows to a fresh
-    folder, committed as one job; a failed run leaves nothing visible and its
-    rerun inserts everything, a completed batch rerun inserts nothing.
+    Every row ends in exactly one outcome: unmatched_bank, rejected (quarantined with
+    reasons), skipped (id already stored or repeated in the batch) or inserted. A load
+    that stopped halfway is repaired by running it again: it inserts what is missing.
+    ``RuntimeError`` if an id is stored twice afterwards.
     """
     spark = analyzed.sparkSession
     if banks.limit(1).count() == 0:
         raise ValueError("bank dimension is empty; nothing was loaded")
     rows = classify_rows(analyzed, banks).persist()
-    run = f"{batch_name}-{uuid.uuid4().hex[:12]}"
-    target = f"{facts.append_dir.rstrip('/')}/run={run}"
-    stored = facts.read()
-    matched = rows.where(F.col("bank_id").isNotNull())
-    rejected = matched.where(F.size("reasons") > 0)
-    accepted = matched.where(F.size("reasons") == 0)
-    fact_rows = project_fact_rows(accepted.drop("bank_id", "reasons"), banks)
-    inserted = insert_if_absent(fact_rows, stored.select("review_id")).select(*FACT_COLUMNS)
-    inserted.write.mode("overwrite").parquet(target)
-    rejected.select("review_id", "reasons").write.mode("overwrite").parquet(
-        f"{quarantine_dir.rstrip('/')}/run={run}")
-    n_inserted = spark.read.parquet(target).count()
+    accepted = rows.where(F.col("bank_id").isNotNull() & (F.size("reasons") == 0)).drop("bank_id", "reasons")
+    before = warehouse_tables.stored_reviews(spark).count()
+    warehouse_tables.append_reviews(new_reviews(project_fact_rows(accepted, banks)))
+    inserted = warehouse_tables.stored_reviews(spark).count() - before
+    rows.where(F.col("bank_id").isNotNull() & (F.size("reasons") > 0)).select("review_id", "reasons").write.parquet(
+        f"{quarantine_dir.rstrip('/')}/run={batch_name}-{uuid.uuid4().hex[:12]}")
     counts = rows.agg(
         F.count_if(F.col("bank_id").isNull()).alias("unmatched_bank"),
         F.count_if(F.col("bank_id").isNotNull() & (F.size("reasons") > 0)).alias("rejected"),
         F.count_if(F.col("bank_id").isNotNull() & (F.size("reasons") == 0)).alias("accepted")).first()
     rows.unpersist()
+    if repeated := warehouse_tables.repeated_ids(spark):
+        raise RuntimeError(f"{repeated} review ids are stored more than once")
     result = [("unmatched_bank", counts["unmatched_bank"]), ("rejected", counts["rejected"]),
-              ("skipped", counts["accepted"] - n_inserted), ("inserted", n_inserted)]
+              ("skipped", counts["accepted"] - inserted), ("inserted", inserted)]
     return spark.createDataFrame(result, "outcome string, rows long")
 
 
+def reenrich(stored: DataFrame, analyze: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fact rows with sentiment and themes computed anew from their text; everything else stays.
+
+    ``analyze`` adds the five enrichment columns to cleaned reviews.
+    """
+    kept = stored.select("review_id", F.col("review_text").alias("review"), "rating", F.col("review_date").alias("date"), "source",
+                         F.col("bank_id").cast("string").alias("bank"))
+    return analyze(kept).select(
+        "review_id", F.col("bank").cast("int").alias("bank_id"), F.col("review").alias("review_text"), "rating",
+        F.col("date").alias("review_date"), "sentiment_label", round_score(F.col("sentiment_score")).alias("sentiment_score"),
+        round_score(F.col("normalized_sentiment")).alias("normalized_sentiment"), "final_sentiment", "identified_theme", "source")
+
+
 def lookup_names(facts: DataFrame, banks: DataFrame) -> DataFrame:
     """Fact rows with the name of their bank; rows without a known bank are dropped."""
     return facts.join(broadcast_if_small(banks.select("bank_id", "bank_name")), "bank_id", "inner")

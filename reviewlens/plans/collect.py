@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens import schemas
 from reviewlens.operators import ingest
@@ -41,17 +42,25 @@ def union_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.union_sources(*_feed_and_registry(spark, tables_dir))
 
 
+# Rows per app and locale, and failed runs per app: all that is needed of each source.
+LANDED_COUNTS = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("lang", T.StringType()),
+                              T.StructField("country", T.StringType()), T.StructField("rows", T.LongType())])
+FAILED_RUNS = T.StructType([T.StructField("app_id", T.StringType()), T.StructField("failed_runs", T.LongType())])
+
+
 def scan_or_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per registry app: rows landed in its locale and failed runs; missing sources give zeros."""
-    registry = inputs.table(spark, tables_dir, "app_registry")
-    landed = read_or_empty(spark, lambda: feed.read_feed(spark, table_path(tables_dir, "feed_reviews")),
-                           schemas.FEED_REVIEWS, "feed_reviews")
-    runs = read_or_empty(spark, lambda: inputs.table(spark, tables_dir, "fetch_runs"),
-                         schemas.FETCH_RUNS, "fetch_runs")
-    rows = landed.groupBy("app_id", "lang", "country").agg(F.count(F.lit(1)).alias("rows"))
-    failed = runs.where(F.col("status") == "error").groupBy("app_id").agg(F.count(F.lit(1)).alias("failed_runs"))
-    apps = registry.select("app_id", F.col("bank_name").alias("bank"), "lang", "country")
-    out = apps.join(rows, ["app_id", "lang", "country"], "left").join(failed, "app_id", "left")
+    """Per registry app: rows landed in its locale and failed runs; missing or unreadable sources give zeros."""
+    def landed() -> DataFrame:
+        rows = feed.read_feed(spark, table_path(tables_dir, "feed_reviews"))
+        return rows.groupBy("app_id", "lang", "country").agg(F.count(F.lit(1)).alias("rows"))
+
+    def failed() -> DataFrame:
+        runs = inputs.table(spark, tables_dir, "fetch_runs").where(F.col("status") == "error")
+        return runs.groupBy("app_id").agg(F.count(F.lit(1)).alias("failed_runs"))
+
+    apps = inputs.table(spark, tables_dir, "app_registry").select("app_id", F.col("bank_name").alias("bank"), "lang", "country")
+    out = apps.join(read_or_empty(spark, landed, LANDED_COUNTS, "feed_reviews"), ["app_id", "lang", "country"], "left").join(
+        read_or_empty(spark, failed, FAILED_RUNS, "fetch_runs"), "app_id", "left")
     return out.select("app_id", "bank", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                       F.coalesce("failed_runs", F.lit(0)).cast("long").alias("failed_runs"))
 

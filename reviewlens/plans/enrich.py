@@ -54,12 +54,35 @@ def score_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train a classifier on the labelled stored reviews, save it, and score every stored review."""
     stored = inputs.stored(spark, tables_dir)
     path = work_dir(spark, "sentiment-model") + "/model"
-    sentiment_ops.train_sentiment_model(stored).write().save(path)
+    model = sentiment_ops.train_sentiment_model(stored)
+    if model is None:
+        raise ValueError("the stored reviews lack one of the two sentiment labels")
+    model.write().save(path)
     model = PipelineModel.load(path)
     return sentiment_ops.model_sentiment(stored.select("review_id", "review_text"), model, "review_text").select(
         "review_id", "sentiment_label", "sentiment_score")
 
 
+def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the sentiment classifier, prove it on reviews it hasn't seen, and score every stored review.
+
+    The saved copy of the final model scores the reviews without a label; accuracy,
+    precision and recall on the unseen folds are written beside it.
+    """
+    folder = work_dir(spark, "sentiment-training")
+    stored = inputs.stored(spark, tables_dir).select("review_id", F.coalesce("review_text", F.lit("")).alias("review_text"), "sentiment_label")
+    stored = sentiment_ops.with_folds(stored)
+    final = sentiment_ops.train_sentiment_model(stored)
+    if final is not None:
+        final.write().save(f"{folder}/model")
+        final = PipelineModel.load(f"{folder}/model")
+    truth = stored.withColumn("truth", F.when(F.col("fold").isNotNull(), F.col("sentiment_label")))
+    sentiment_ops.cross_fitted_sentiment(truth, final).drop("review_text").write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    sentiment_ops.label_measures(scores, "truth").write.parquet(f"{folder}/measures")
+    return scores.select("review_id", "fold", "sentiment_label", "sentiment_score")
+
+
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = inputs.stored(spark, tables_dir).select("review_id", "review_text")
     return sentiment_ops.lexicon_sentiment(stored, inputs.weights(spark, tables_dir), "review_text").select(

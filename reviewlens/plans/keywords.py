@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.operators import clusters, drivers
 from reviewlens.operators import keywords as K
 from reviewlens.operators.joins import spread
 from reviewlens.plans import enrich, inputs
 from reviewlens.session import work_dir
+from reviewlens.sources.tables import write_stage
 
 
 def _fit(spark: SparkSession, tables_dir: str):
@@ -33,6 +35,29 @@ def top_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fit(spark, tables_dir)[4]
 
 
+def satisfaction_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a bank's happier and unhappier customers write about: the terms that move its mean rating most."""
+    rows = inputs.banked(spark, tables_dir)
+    docs = K.corpus(rows, inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir), "review_text", keep=["rating"])
+    return drivers.satisfaction_drivers(write_stage(docs, "rated-terms"))
+
+
+def complaint_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group negative reviews by what they say, to find the complaints that one answer would serve.
+
+    Writes a summary of the clusters: size, leading terms and the most frequent theme.
+    """
+    docs = K.corpus(inputs.banked(spark, tables_dir), inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir),
+                    "review_text", keep=["final_sentiment", "identified_theme"])
+    docs = write_stage(docs, "term-counts")
+    vocab = write_stage(K.vocabulary(docs), "vocabulary")
+    negative = K.with_vectors(docs.where("final_sentiment = 'Negative'"), vocab).where(F.size(F.unwrap_udt("vector")["indices"]) > 0)
+    complaints = write_stage(negative.select("review_id", "identified_theme", "vector"), "complaint-vectors")
+    found = write_stage(clusters.cluster_vectors(complaints), "complaint-clusters")
+    write_stage(clusters.describe_clusters(found, vocab), "cluster-summary")
+    return found.select("review_id", "cluster", "distance")
+
+
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
     """Write the summary (Parquet keeps the map and list types) and read it back."""
     summary.write.mode("overwrite").parquet(path)

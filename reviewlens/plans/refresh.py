@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
-from reviewlens.operators import cleaning, keywords, quality, reports, themes, warehouse
+from reviewlens.operators import cleaning, keywords, quality, reports, themes, warehouse, warehouse_tables
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import enrich, inputs
 from reviewlens.session import work_dir
-from reviewlens.sources.tables import table_path
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+MAX_FAULTY = 0.05
+
+
+def run(spark: SparkSession, tables_dir: str, min_rows: int = quality.MIN_ROWS, max_faulty: float = MAX_FAULTY) -> DataFrame:
     """Collect, clean, enrich, summarise, load and report; one row per written table.
 
-    Each stage reads the previous stage's written table, so a failure
-    restarts from the last finished stage's output and lineage stays short.
+    Each stage reads the previous stage's written table, so a lost executor costs at
+    most one stage. A refresh that stopped starts again in a new folder.
+
+    The run ends with ``DataQualityError`` if the cleaned reviews fail a data check:
+    fewer than ``min_rows``, or a rating outside 1 to 5 or a null where there may be none
+    in more than ``max_faulty`` of the rows.
     """
     out = work_dir(spark, "refresh")
     written: list[tuple[str, str]] = []
@@ -31,18 +37,17 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = inputs.table(spark, tables_dir, "app_registry")
     raw = save("raw_reviews", inputs.raw(spark, tables_dir))
     cleaned = save("cleaned_reviews", cleaning.clean_reviews(raw))
-    checks = quality.check_min_rows(cleaned).unionByName(quality.check_not_null(cleaned)).unionByName(
+    checks = quality.check_min_rows(cleaned, min_rows).unionByName(quality.check_not_null(cleaned)).unionByName(
         quality.check_rating_range(cleaned))
-    save("data_checks", checks)
-    quality.enforce(quality.check_min_rows(cleaned, 1))
+    quality.enforce(quality.allow_faulty(save("data_checks", checks), int(max_faulty * cleaned.count())))
     save("cleaning_yield", cleaning.cleaning_yield(raw, registry))
     analyzed = save("analyzed_reviews", enrich.analyze(cleaned, inputs.weights(spark, tables_dir)))
     save("themes_summary", keywords.theme_summary(analyzed, inputs.stop_words(spark, tables_dir),
                                                   inputs.lemmas(spark, tables_dir), text_col="review"))
     banks = inputs.table(spark, tables_dir, "bank_dim")
-    facts = warehouse.FactTable(spark, [table_path(tables_dir, "stored_reviews")], f"{out}/fact_reviews")
-    save("load_outcomes", warehouse.load_reviews(analyzed, banks, facts, f"{out}/quarantine"))
-    table = facts.read()
+    warehouse.open_warehouse(banks, inputs.table(spark, tables_dir, "stored_reviews"), f"{out}/warehouse")
+    save("load_outcomes", warehouse.load_reviews(analyzed, banks, f"{out}/quarantine"))
+    table = warehouse_tables.stored_reviews(spark)
     save("warehouse_summary", warehouse.warehouse_summary(warehouse.join_reviews_banks(table, banks)))
     dim = broadcast_if_small(banks.select("bank_id", F.col("bank_name").alias("bank")))
     banked = table.join(dim, "bank_id", "inner")

@@ -14,7 +14,6 @@ from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import enrich, inputs
 from reviewlens.session import work_dir
 from reviewlens.sources.feed import raw_reviews
-from reviewlens.sources.tables import table_path
 
 
 def _banks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,27 +73,63 @@ def insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.insert_if_absent(facts, stored).select(*W.FACT_COLUMNS)
 
 
-def _fact_table(spark: SparkSession, tables_dir: str) -> W.FactTable:
-    return W.FactTable(spark, [table_path(tables_dir, "stored_reviews")], work_dir(spark, "facts"))
+def _open_warehouse(spark: SparkSession, tables_dir: str) -> None:
+    """The typed warehouse tables, holding the banks and reviews of earlier loads."""
+    W.open_warehouse(_banks(spark, tables_dir), inputs.table(spark, tables_dir, "stored_reviews"), work_dir(spark, "warehouse"))
 
 
 def sink_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the analyzed batch into the fact table; one row per outcome."""
-    facts = _fact_table(spark, tables_dir)
-    return W.load_reviews(enrich.analyzed(spark, tables_dir), _banks(spark, tables_dir), facts,
-                          work_dir(spark, "quarantine"))
+    """Load the analyzed batch into the warehouse; one row per outcome."""
+    _open_warehouse(spark, tables_dir)
+    return W.load_reviews(enrich.analyzed(spark, tables_dir), _banks(spark, tables_dir), work_dir(spark, "quarantine"))
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load job: insert new reviews idempotently, verify, return the fact table."""
-    facts = _fact_table(spark, tables_dir)
-    banks = _banks(spark, tables_dir)
-    W.load_reviews(enrich.analyzed(spark, tables_dir), banks, facts, work_dir(spark, "quarantine"))
-    table = facts.read()
-    W.warehouse_summary(W.join_reviews_banks(table, banks)).count()
+    """Load job: insert new reviews idempotently, verify, return the fact table.
+
+    The outcome counts and the reviews and mean rating per bank are written as the
+    job's report.
+    """
+    _open_warehouse(spark, tables_dir)
+    banks, report = _banks(spark, tables_dir), work_dir(spark, "load-report")
+    W.load_reviews(enrich.analyzed(spark, tables_dir), banks, work_dir(spark, "quarantine")).write.parquet(f"{report}/outcomes")
+    table = warehouse_tables.stored_reviews(spark)
+    W.warehouse_summary(W.join_reviews_banks(table, banks)).write.parquet(f"{report}/banks")
     return table
 
 
+def rebuild_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the warehouse from the landed feed: typed tables, banks of the registry, every sound review.
+
+    The raw, cleaned and analyzed reviews are kept as tables for later jobs. The new
+    warehouse doesn't build on an earlier one, so a run after a stop starts afresh.
+    """
+    folder = work_dir(spark, "rebuild")
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    raw = stage("raw_reviews", inputs.raw(spark, tables_dir))
+    cleaned = stage("cleaned_reviews", clean_reviews(raw))
+    analyzed = stage("analyzed_reviews", enrich.analyze(cleaned, inputs.weights(spark, tables_dir)))
+    banks = W.seed_banks(inputs.table(spark, tables_dir, "app_registry"))
+    warehouse_tables.create_tables(spark, folder, banks, warehouse_tables.buckets_for(analyzed.count()))
+    banks = warehouse_tables.stored_banks(spark)
+    W.load_reviews(analyzed, banks, f"{folder}/quarantine").write.parquet(f"{folder}/outcomes")
+    table = warehouse_tables.stored_reviews(spark)
+    W.warehouse_summary(W.join_reviews_banks(table, banks)).write.parquet(f"{folder}/bank_summary")
+    return table
+
+
+def reenrich_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score and tag all stored reviews by the current rules, and replace the fact table by the result."""
+    _open_warehouse(spark, tables_dir)
+    rows = W.reenrich(warehouse_tables.stored_reviews(spark), lambda df: enrich.analyze(df, inputs.weights(spark, tables_dir)))
+    warehouse_tables.replace_reviews(rows, work_dir(spark, "reenriched"))
+    return warehouse_tables.stored_reviews(spark)
+
+
 def skip_stored_content(raw: DataFrame, stored: DataFrame, banks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Raw reviews that are new, and those whose text, bank, rating and UTC day are stored already."""
     def key(text: str, bank: str, rating: str, day: F.Column) -> F.Column:
@@ -116,7 +151,7 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
     at any point neither repeats nor loses a review, and one whose bank is added
     later is loaded then. Returns one row per collection with its outcome counts.
     """
-    facts = _fact_table(spark, tables_dir)
+    _open_warehouse(spark, tables_dir)
     banks = _banks(spark, tables_dir)
     registry = inputs.table(spark, tables_dir, "app_registry")
     runs = inputs.table(spark, tables_dir, "fetch_runs")
@@ -129,12 +164,12 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
         ids = batches.where(F.col("batch") == b).select("run_id")
         feed_part = landed.join(broadcast_if_small(ids), "run_id", "left_semi")
         raw = raw_reviews(feed_part, registry)
-        stored = facts.read()
+        stored = warehouse_tables.stored_reviews(spark)
         fresh, repeated = skip_stored_content(raw, stored, banks)
         last = stored.agg(F.max("review_id")).first()[0]
         start = 0 if last is None else last + 1
         analyzed = enrich.analyze(clean_reviews(fresh, start_id=start), weights)
-        outcome = {r[0]: r[1] for r in W.load_reviews(analyzed, banks, facts, work_dir(spark, "quarantine"),
+        outcome = {r[0]: r[1] for r in W.load_reviews(analyzed, banks, work_dir(spark, "quarantine"),
                                                       batch_name=f"collection{b}").collect()}
         outcome["skipped"] += clean_reviews(repeated).count()
         report.append((b, start, *[int(outcome[o]) for o in W.OUTCOMES]))

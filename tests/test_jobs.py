@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reviewlens import schemas
 from reviewlens.operators import ingest, sentiment
-from reviewlens.operators import warehouse as W
-from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, insights, keywords, reports, warehouse
+from reviewlens.operators.quality import DataQualityError
+from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, insights, keywords, refresh, reports, warehouse
 from reviewlens.session import work_dir
 from reviewlens.sources import csv
 from reviewlens.sources.tables import table_path
@@ -26,27 +26,6 @@ SELECT bank, list(hours) FROM (
 GROUP BY bank"""
 
 
-def test_second_load_inserts_nothing(spark, sf0001):
-    facts = W.FactTable(spark, [table_path(sf0001, "stored_reviews")], work_dir(spark, "facts"))
-    batch = enrich.analyzed(spark, sf0001)
-    banks = inputs.table(spark, sf0001, "bank_dim")
-    first = dict(W.load_reviews(batch, banks, facts, work_dir(spark, "q")).collect())
-    second = dict(W.load_reviews(batch, banks, facts, work_dir(spark, "q")).collect())
-    total = batch.count()
-    assert sum(first.values()) == total and sum(second.values()) == total
-    assert first["inserted"] > 0 and second["inserted"] == 0
-    assert second["skipped"] == first["skipped"] + first["inserted"]
-    table = facts.read()
-    assert table.count() == table.select("review_id").distinct().count()
-
-
-def test_load_refuses_an_empty_bank_dimension(spark, sf0001):
-    facts = W.FactTable(spark, [table_path(sf0001, "stored_reviews")], work_dir(spark, "facts"))
-    empty = spark.createDataFrame([], "bank_id int, bank_name string, app_name string")
-    with pytest.raises(ValueError):
-        W.load_reviews(enrich.analyzed(spark, sf0001), empty, facts, work_dir(spark, "q"))
-
-
 def test_ingest_resumes_after_stops(spark, sf0001):
     base = work_dir(spark, "ingest")
     landed = inputs.table(spark, sf0001, "feed_reviews")
@@ -159,12 +138,28 @@ def test_plans_use_no_python_worker_outside_inference(spark, sf0001, query):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_incremental_load_numbers_after_stored_ids(spark, sf0001):
-    report = sorted(warehouse.incremental_load(spark, sf0001, collections=2).collect(), key=lambda r: r[0])
-    stored_max = inputs.table(spark, sf0001, "stored_reviews").agg({"review_id": "max"}).first()[0]
-    assert [r["collection"] for r in report] == [0, 1]
-    assert report[0]["first_review_id"] == stored_max + 1
-    # Ids of unmatched or rejected rows are not stored, so the next start may leave room for them.
-    assert report[1]["first_review_id"] >= report[0]["first_review_id"] + report[0]["inserted"]
-    for r in report:
-        assert min(r["unmatched_bank"], r["rejected"], r["skipped"], r["inserted"]) >= 0
+def test_an_unreadable_source_gives_zeros(spark, sf0001, tmp_path):
+    for name in ("app_registry", "fetch_runs"):
+        os.symlink(table_path(sf0001, name), tmp_path / f"{name}.parquet")
+    whole = {r["app_id"]: r for r in collect.scan_or_empty(spark, sf0001).collect()}
+    damaged = bytearray(open(table_path(sf0001, "feed_reviews"), "rb").read())
+    damaged[1000:20_000] = bytes(19_000)  # the footer is sound, so only reading the rows fails
+    for content in (bytes(damaged), b"no table", None):
+        if content is None:
+            os.remove(tmp_path / "feed_reviews.parquet")
+        else:
+            (tmp_path / "feed_reviews.parquet").write_bytes(content)
+        found = {r["app_id"]: r for r in collect.scan_or_empty(spark, str(tmp_path)).collect()}
+        assert set(found) == set(whole) and sum(r["failed_runs"] for r in found.values()) > 0
+        assert all(r["rows"] == 0 and r["failed_runs"] == whole[app]["failed_runs"] for app, r in found.items())
+
+
+def test_report_and_refresh_write_every_table(spark, sf0001):
+    for job, least in ((reports.report_job, 6), (warehouse.end_to_end_refresh, 14)):
+        rows = job(spark, sf0001).collect()
+        assert len(rows) >= least
+        assert all(spark.read.parquet(r["path"]).count() == r["rows"] > 0 for r in rows)
+    with pytest.raises(DataQualityError):
+        refresh.run(spark, sf0001, min_rows=10**6)
+    with pytest.raises(DataQualityError):
+        refresh.run(spark, sf0001, max_faulty=0)

@@ -13,7 +13,7 @@ from reviewlens.functions import text as T
 from reviewlens.functions.complaints import is_complaint
 from reviewlens.functions.themes import tag_themes
 from reviewlens.operators import cleaning, dictionaries, keywords, reports, themes
-from reviewlens.operators.sequence import assign_gap_free_ids
+from reviewlens.operators.sequence import assign_gap_free_ids, partition_offsets, place_rows
 
 UTC = dt.timezone.utc
 
@@ -68,16 +68,22 @@ def test_cleaning_yield_of_empty_input(spark):
     assert (r["raw"], r["clean"], r["loss_rate"]) == (0, 0, 1.0)
 
 
-@pytest.mark.parametrize("width", [1, 3, 1 << 20])
-def test_gap_free_ids_match_a_global_rank(spark, width):
-    random.seed(width)
+@pytest.mark.parametrize("partitions", [1, 3, None])
+def test_gap_free_ids_match_a_global_rank(spark, partitions):
+    random.seed(partitions)
     seqs = random.sample(range(-500, 5000), 700)
     df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(7)
-    out = assign_gap_free_ids(df, ["seq"], "id", start=5, bucket_width=width).collect()
+    out = assign_gap_free_ids(df, ["seq"], "id", start=5, partitions=partitions).collect()
     got = sorted((r["seq"], r["id"]) for r in out)
     assert got == [(s, i + 5) for i, s in enumerate(sorted(seqs))]
 
 
+def test_widely_spaced_numbers_give_few_offsets(spark):
+    placed = place_rows(spark.range(3000).select((F.col("id") * 10**12).alias("seq")), ["seq"], partitions=6)
+    offsets = [r["offset"] for r in partition_offsets(placed).orderBy("part").collect()]
+    assert 1 < len(offsets) <= 6 and offsets[0] == 0 and offsets == sorted(offsets)
+
+
 # Stop words and lemmas invented for these cases.
 STOP = {"good", "app", "bank", "the"}
 LEMMAS = {"banks": "bank", "crashes": "crash"}

@@ -27,7 +27,7 @@ def test_weights_have_unit_norm(spark, sf0001):
 def test_cleaning_ignores_partitioning(spark, sf0001):
     raw = inputs.raw(spark, sf0001)
     a = sorted(rows_of(cleaning.clean_reviews(raw))[1], key=lambda r: r[0])
-    b = sorted(rows_of(cleaning.clean_reviews(raw.repartition(13, "bank"), bucket_width=7))[1], key=lambda r: r[0])
+    b = sorted(rows_of(cleaning.clean_reviews(raw.repartition(13, "bank")))[1], key=lambda r: r[0])
     assert a == b
     assert [r[0] for r in a] == list(range(len(a)))
 
@@ -35,9 +35,9 @@ def test_cleaning_ignores_partitioning(spark, sf0001):
 @SETTINGS
 @given(st.lists(st.integers(min_value=-10**12, max_value=10**12), min_size=0, max_size=60, unique=True),
        st.integers(min_value=1, max_value=50), st.integers(min_value=0, max_value=5))
-def test_gap_free_ids_for_any_sequence(spark, seqs, width, start):
+def test_gap_free_ids_for_any_sequence(spark, seqs, partitions, start):
     df = spark.createDataFrame([(s,) for s in seqs], "seq long").repartition(3)
-    got = sorted((r["seq"], r["id"]) for r in assign_gap_free_ids(df, ["seq"], "id", start, width).collect())
+    got = sorted((r["seq"], r["id"]) for r in assign_gap_free_ids(df, ["seq"], "id", start, partitions).collect())
     assert got == [(s, i + start) for i, s in enumerate(sorted(seqs))]
 
 
