@@ -25,8 +25,9 @@ TREES = "host string, page_id long, url string, shape string, tree string, texts
 PLACED = "host string, page_id long, url string, texts array<string>, places array<long>"
 SLICE = 256  # pages turned into Python objects at once
 KNOWN_PAIRS = 50_000  # matches that a task remembers
-MIN_PAGES = 5  # different pages needed before a repeated text counts as template
+MIN_PAGES = 3  # different pages needed before a repeated text counts as template; two may be versions of one article
 MAX_DEPTH = 200  # elements nested deeper don't get a level of their own; their text stays
+LONG_TEXT = 200  # characters that an advert or a short remark hardly has in one piece
 CONSTANT = 0.9  # share of a host's pages that have the same text at one place
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -40,6 +41,11 @@ ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsored promo banner menu navbar nav navigation breadcrumb breadcrumbs "
     "sidebar footer cookie cookies notice notices consent popup modal newsletter subscribe share sharing social comment "
     "comments respond related".split())
+# Words that say nothing of what a part holds: "site-footer" is a footer, but "related-work" no list of related pages.
+PLAIN_WORDS = frozenset(
+    "site main page top bottom left right header body inner outer box bar list item items link links button buttons icon icons "
+    "area section block container wrapper wrap widget panel row post posts article articles story stories content primary "
+    "secondary global mobile desktop fixed sticky signup form text label title count thread".split())
 ARTICLE = frozenset(("article", "main"))
 NEVER_ARTICLE = ASIDE_TAGS - {"form", "header"}  # forms and headers may wrap a whole page
 OPEN_ENDED = frozenset("p li option dt dd tr td th".split())  # these end where the next one begins
@@ -77,9 +83,14 @@ def _beside(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in ARTICLE or tag == "body" or not attributes:
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
-        words = set(WORD.findall("".join(values).lower()))
-        if words & (ASIDE_ROLES if name.lower() == "role" else ASIDE_WORDS):
-            return True
+        for name_part in "".join(values).lower().split():
+            if name.lower() == "role":
+                found = name_part in ASIDE_ROLES
+            else:
+                words = {w for w in WORD.findall(name_part) if not w.isdigit()}
+                found = words & ASIDE_WORDS and words <= ASIDE_WORDS | PLAIN_WORDS
+            if found:
+                return True
     return False
 
 
@@ -124,7 +135,6 @@ def _keep_wrappers(root: Node) -> None:
     Each text counts for the innermost marked, article or main element around it,
     by its squared length, as long paragraphs tell an article from menus and short
     remarks. The heaviest element is the article, so what lies around it is no aside.
-    If a page has text in article or main elements, only that counts.
     """
     weights: dict[tuple[Node, ...], int] = {}
 
@@ -140,25 +150,14 @@ def _keep_wrappers(root: Node) -> None:
                 weigh(child, around)
 
     weigh(root, ())
-    inside = {k: w for k, w in weights.items() if w and any(n.tag in ARTICLE for n in k)}
-    for node in max((inside or weights).items(), key=lambda k: k[1], default=((), 0))[0]:
+    # A short text beside a short article is no article, whatever their lengths.
+    named = {k: w for k, w in weights.items() if w and any(n.tag in ARTICLE for n in k)}
+    if named and max(weights.values()) < LONG_TEXT ** 2:
+        weights = named
+    for node in max(weights.items(), key=lambda k: k[1], default=((), 0))[0]:
         node.beside = False
 
 
-def _has_article(node: Node, inside: bool = False) -> bool:
-    """Whether an article or main element has text."""
-    inside = inside or node.tag in ARTICLE
-    return any(inside if c.tag == "#text" else _has_article(c, inside) for c in node.children)
-
-
-def _only_article(node: Node) -> None:
-    """Drop texts outside article and main elements."""
-    if node.tag not in ARTICLE:
-        node.children = [c for c in node.children if c.tag != "#text"]
-        for child in node.children:
-            _only_article(child)
-
-
 def parse(html: str) -> Node:
     """The tree of block elements that may be the article; inline markup melts into the text around it."""
     root = Node("#root", "#root", False)
@@ -215,8 +214,6 @@ def parse(html: str) -> Node:
     flush()
     _keep_wrappers(root)
     _tidy(root)
-    if _has_article(root):
-        _only_article(root)
     return root
 
 

@@ -140,7 +140,7 @@ class NoticeIndex:
                 start, end = self._whole_words(data, int(places[low]), int(places[high]) + 1)
                 if not self._named(name, data, start, end):
                     continue
-                match = self._around(name, data, start, end, int(places[at]))
+                match = self._around(name, data, start, end, int(places[at]), int(places[at + GRAM - 1]) + 1)
                 if match and match[0] >= MIN_COVERAGE * len(self.words[name]) and self._named(name, data, *match[1:]):
                     found.append((match[0], match[0] / len(self.words[name]), -(match[2] - match[1]), name, match[1], match[2]))
         best: list[tuple[str, float, int, int]] = []
@@ -160,13 +160,16 @@ class NoticeIndex:
         found = self.names[name].search(data, start, end + 2)  # with what may go on a version number
         return found is not None and found.end() <= end
 
-    def _around(self, name: str, data: bytes, start: int, end: int, hit: int) -> tuple[int, int, int] | None:
-        """The best match between ``start`` and ``end`` that spans ``hit``; other copies of the notice may lie beside it."""
+    def _around(self, name: str, data: bytes, start: int, end: int, first: int, last: int) -> tuple[int, int, int] | None:
+        """The best match between ``start`` and ``end`` that shares letters with the gram from ``first`` to ``last``.
+
+        Other copies of the notice may lie beside it. A gram may begin or end in a word that isn't part of the match.
+        """
         words = [(m[0].lower(), m.start() + start, m.end() + start) for m in WORD.finditer(data[start:end])]
         while match := align(self.words[name], words):
-            if match[1] <= hit < match[2]:
+            if match[1] < last and first < match[2]:
                 return match
-            words = [w for w in words if (w[1] >= match[2] if match[2] <= hit else w[2] <= match[1])]
+            words = [w for w in words if (w[1] >= match[2] if match[2] <= first else w[2] <= match[1])]
         return None
 
     @staticmethod

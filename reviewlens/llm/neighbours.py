@@ -18,7 +18,8 @@ RESULT_SCHEMA = "query_id long, vec_id long, score double"
 LINKS = 16  # neighbours a node keeps on the upper levels; twice as many on the lowest
 BUILD_WIDTH = 64
 SEARCH_WIDTH = 96
-SHARD_ROWS = 200_000  # bounds a task's memory; larger inputs get more shards
+NODES_PER_WIDTH = 60  # larger graphs are searched wider: one place for every so many nodes
+SHARD_ROWS = 20_000  # bounds a task's memory and the width; larger inputs get more shards
 MIN_SHARDS = 12
 QUERY_BATCH = 512
 
@@ -139,38 +140,47 @@ class Graph:
             opened[active] = np.take_along_axis(new, order, 1)
         return found, score
 
-    def search(self, queries: np.ndarray, width: int = SEARCH_WIDTH) -> np.ndarray:
+    def search(self, queries: np.ndarray, width: int | None = None) -> np.ndarray:
         """Nodes found for each query, -1 where there are fewer than ``width``."""
+        width = width or max(SEARCH_WIDTH, len(self.vectors) // NODES_PER_WIDTH)
         entry = np.zeros(len(queries), np.int64)
         for level in range(len(self.neighbours) - 1, 0, -1):
             entry = self._beam(queries, entry, level, 1)[0][:, 0]
         return self._beam(queries, entry, 0, width)[0]
 
 
-def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _compare_all(vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """For each query the vectors that may be among its ``k`` nearest, ties included."""
+    for scores in queries @ vectors.T:
+        least = np.partition(scores, -k)[-k] if len(scores) > k else -np.inf
+        yield np.flatnonzero(scores >= least - 1e-12 * abs(least))
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], k: int, exact: bool) -> Iterator[pa.RecordBatch]:
     """Sorted rows of shards: each shard's vectors, then the queries."""
     shard, ids, vectors, graph = None, [], [], None
 
     def matrix(column: pa.Array) -> np.ndarray:
         return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
-    def build() -> tuple[Graph, np.ndarray, np.ndarray, np.ndarray]:
+    def build() -> tuple[Graph | None, np.ndarray, np.ndarray, np.ndarray]:
         all_ids, rows = np.concatenate(ids), np.concatenate(vectors)
         distinct, node = np.unique(rows, axis=0, return_inverse=True)
         order = np.lexsort((all_ids, node.ravel()))
         starts = np.searchsorted(node.ravel()[order], np.arange(len(distinct) + 1))
         mixed = np.random.default_rng(42).permutation(len(distinct))  # sorted input would make a poor graph
-        return Graph(distinct[mixed].astype(np.float32)), distinct[mixed], all_ids[order], np.stack([starts[:-1], starts[1:]], 1)[mixed]
+        return None if exact else Graph(distinct[mixed].astype(np.float32)), distinct[mixed], all_ids[order], np.stack([starts[:-1], starts[1:]], 1)[mixed]
 
     def answer(query_ids: np.ndarray, queries: np.ndarray) -> pa.RecordBatch:
-        net, exact, members, spans = graph
+        net, rows, members, spans = graph
         out = []
         for at in range(0, len(queries), QUERY_BATCH):
             part = queries[at:at + QUERY_BATCH]
-            for query_id, query, nodes in zip(query_ids[at:at + QUERY_BATCH], part, net.search(part.astype(np.float32))):
+            for query_id, query, nodes in zip(
+                    query_ids[at:at + QUERY_BATCH], part, _compare_all(rows, part, k + 1) if exact else net.search(part.astype(np.float32))):
                 nodes = nodes[nodes >= 0]
-                scores = exact[nodes] @ query
-                best = np.argsort(-scores, kind="stable")[:k + 1]
+                scores = rows[nodes] @ query
+                best = np.argsort(-scores, kind="stable")[:None if exact else k + 1]
                 pairs = [(-s, int(i)) for s, node in zip(scores[best], nodes[best]) for i in members[slice(*spans[node])] if i != query_id]
                 out += [(int(query_id), i, -s) for s, i in sorted(pairs)[:k]]
         columns = list(zip(*out)) or [(), (), ()]
@@ -193,7 +203,8 @@ def _search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
                 yield answer(part_ids, rows)
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_rows: int = SHARD_ROWS,
+                       exact: bool = False) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` for each of ``queries`` (both vec_id, embedding).
 
     Returns query_id, rank (from 1), vec_id and score, the inner product in double
@@ -201,6 +212,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     Rows without an id, and vectors that are null, empty, zero or hold a null or
     non-finite component, take no part; nor do those whose length is not the
     commonest. Repeated rows of one id count once. Other columns are ignored.
+
+    With ``exact`` every query is compared with every vector instead of walking the
+    graphs: slower, and nothing is missed.
     """
     def valid(df: DataFrame) -> DataFrame:
         vector = F.col("vector")
@@ -219,6 +233,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, shar
     asked = valid(queries).where(F.size("vector") == size).select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("is_query"), "vec_id", "vector")
     dealt = stored.union(asked).repartitionByRange(shards, "shard").sortWithinPartitions("shard", "is_query", "vec_id")
-    found = dealt.mapInArrow(lambda batches: _search_shards(batches, k), RESULT_SCHEMA)
+    found = dealt.mapInArrow(lambda batches: _search_shards(batches, k, exact), RESULT_SCHEMA)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

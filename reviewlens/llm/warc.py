@@ -147,19 +147,23 @@ def read_records(files: DataFrame, folder: str, with_body: bool = True) -> DataF
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: response, requests and metadata.
 
-    Requests and metadata records join the response that their concurrent-to
-    identifier names. Records whose response is missing form a capture without
-    one. Repeated record ids stay apart as rows of their own.
+    Requests and metadata records join the response of their target URI that their
+    concurrent-to identifier names. Records whose response is missing form a capture
+    without one. Responses that repeat a record id stay apart as rows of their own;
+    equal requests or metadata records count once.
     """
+    target = F.coalesce("uri", F.lit("")).alias("target")
+
     def side(kind: str, name: str) -> DataFrame:
         rows = records.where(F.col("type") == kind)
-        return rows.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture")).agg(
-            F.collect_list(F.struct("record_id", "uri", "body")).alias(name))
+        return rows.groupBy(F.coalesce("concurrent_to", "record_id").alias("capture"), target).agg(
+            F.collect_set(F.struct("record_id", "uri", "body")).alias(name))
 
     responses = records.where(F.col("type").isin("response", "revisit")).select(
-        F.col("record_id").alias("capture"),
+        F.col("record_id").alias("capture"), target,
         F.struct("record_id", "type", "refers_to", "uri", "payload_bytes", "payload_digest", "body").alias("response"))
-    return responses.join(side("request", "requests"), "capture", "full").join(side("metadata", "metadata"), "capture", "full")
+    key = ["capture", "target"]
+    return responses.join(side("request", "requests"), key, "full").join(side("metadata", "metadata"), key, "full").drop("target")
 
 
 def mark_revisits(pages: DataFrame, minimum_bytes: int = 0) -> DataFrame:
@@ -188,7 +192,8 @@ def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, minimum_by
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     marked = mark_revisits(rows, minimum_bytes)
-    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    # A page without an id gets a name of its own, so that no two of them are taken for one capture.
+    name = lambda c: F.when(F.col(c).isNotNull(), F.concat(F.lit("urn:page:"), F.col(c).cast("string"))).otherwise(F.concat(F.lit("urn:uuid:"), F.uuid()))
     captures = marked.select(name("page_id").alias("capture_id"), F.col("url").alias("uri"), "payload",
                              F.when(F.col("original").isNotNull(), name("original")).alias("original_id"))
     files = write_archives(captures, folder)

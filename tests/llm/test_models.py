@@ -85,6 +85,23 @@ def test_neighbours_reach_high_recall(spark):
     assert rows[rows["query_id"] == 1000]["vec_id"].tolist() == nearest(vectors, ids, 1000, 10)
 
 
+def test_exact_search_misses_nothing(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 48))
+    vectors[100:160] = vectors[3]
+    ids = list(range(1500))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>")
+    rows = neighbours.nearest_neighbours(df, df.where("vec_id % 50 = 0"), k=10, exact=True).toPandas().sort_values(["query_id", "rank"])
+    assert all(found["vec_id"].tolist() == nearest(vectors, ids, query, 10) for query, found in rows.groupby("query_id"))
+
+
+def test_larger_graphs_are_searched_wider():
+    rows = np.random.default_rng(5).standard_normal((8000, 64)).astype(np.float32)
+    queries = rows[:100] + 0.5 * np.random.default_rng(6).standard_normal((100, 64)).astype(np.float32)
+    best = np.argsort(-(queries @ rows.T), axis=1)[:, :20]
+    found = neighbours.Graph(rows).search(queries)
+    assert np.mean([len(set(f) & set(b)) / 20 for f, b in zip(found, best)]) >= 0.9
+
+
 def test_neighbours_leave_out_unusable_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [0.5, 0.5]), (2, [0.5, 0.5]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [float("nan"), 1.0]),
             (7, [None, 1.0]), (8, [float("inf"), 1.0]), (9, [1.0, 2.0, 3.0]), (None, [1.0, 1.0]), (10, [0.5, 0.5])]
@@ -107,6 +124,8 @@ def test_license_notices(spark, text, want):
 
 
 @pytest.mark.parametrize("text, want", [
+    ("Licensed under the MIT License", ["MIT"]), ("distributed under the MIT License.", ["MIT"]), ("x under the MIT License", ["MIT"]),
+    ("It is available under the ISC License, see below", ["ISC"]), ("Relicensed under the Apache License, Version 2.0", ["Apache-2.0"]),
     ("licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
     ("licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
     ("licensed under the GNU General Public License, version 3.0", ["GPL-3.0"]),

@@ -30,6 +30,13 @@ def test_archives_round_trip(spark):
     assert warc.archive_pages(spark, pages.limit(0), work_dir(spark, "t")).count() == 0
 
 
+def test_pages_without_an_id_of_their_own_have_one_request_each(spark):
+    rows = [(None, f"http://a.example/{i % 7}", f"page {i}") for i in range(40)] + [(5, f"http://a.example/{i % 3}", "same") for i in range(9)]
+    found = warc.archive_pages(spark, spark.createDataFrame(rows, "page_id long, url string, html string"), work_dir(spark, "t")).collect()
+    assert len(found) == len(rows) and sorted(r["page_id"] or 0 for r in found) == [0] * 40 + [5] * 9
+    assert {(r["requests"], r["metadata_records"]) for r in found} == {(1, 1)}
+
+
 def test_captures_keep_their_bodies(spark):
     folder = work_dir(spark, "t")
     captures = spark.createDataFrame([("urn:page:1", "http://a.example/", bytearray(b"a\r\n\r\nb"), None)],
@@ -88,6 +95,22 @@ def test_teasers_and_comments_stay_beside_the_article():
     assert extraction.extract([html]) == ["Title\n\nA paragraph of the article."]
 
 
+STORY = "A long paragraph of the story, as newspapers print them every day. " * 4
+
+
+@pytest.mark.parametrize("html, want", [
+    (f'<div class="post-body"><p>{STORY}</p></div><div class="related-posts"><article>Read on</article></div>', STORY.strip()),
+    (f"<main><h1>Title</h1></main><div><p>{STORY}</p></div>", f"Title\n\n{STORY.strip()}"),
+    ('<article><p>One.</p><section class="related-work"><p>Two.</p></section><div class="ad-hoc">Three.</div></article>', "One.\n\nTwo.\n\nThree."),
+    ('<article><p>One.</p></article><div class="site-footer">Us</div><div class="cookie-notice-2">Yes?</div>', "One.")])
+def test_articles_outside_article_elements_stay(html, want):
+    assert extraction.extract([html]) == [want]
+
+
+def test_a_host_of_four_pages_loses_its_template():
+    assert extraction.extract([page(f"Title {i}", f"Text {i}.") for i in range(4)]) == [f"Title {i}\n\nText {i}." for i in range(4)]
+
+
 def test_odd_pages(spark):
     rows = [*PAGES, (6, "http://c.example/", "<div>" * 5000 + "deep", None, None), (7, "x", "a < b <a href='", None, None), (7, "x", "<script>never closed", None, None)]
     found = extraction.extract_pages(spark.createDataFrame(rows, SCHEMA)).collect()
