@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm.storage import filesystem, unique_name
+from reviewlens.llm.storage import filesystem, materialise, unique_name
 
 FILES_SCHEMA = "file string, records long"
 RECORD_SCHEMA = ("record_id string, type string, concurrent_to string, refers_to string, uri string, "
@@ -197,7 +197,9 @@ def archive_pages(spark: SparkSession, pages: DataFrame, folder: str, minimum_by
     captures = marked.select(name("page_id").alias("capture_id"), F.col("url").alias("uri"), "payload",
                              F.when(F.col("original").isNotNull(), name("original")).alias("original_id"))
     files = write_archives(captures, folder)
-    found = assemble_captures(read_records(files, folder, with_body=False)).where("response IS NOT NULL")
+    # Written without bodies, since responses, requests and metadata would each read the archives anew.
+    records = materialise(read_records(files, folder, with_body=False), "records")
+    found = assemble_captures(records).where("response IS NOT NULL")
     page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     return found.select(
         page("response.record_id").alias("page_id"), "response.payload_bytes", "response.payload_digest",
