@@ -138,12 +138,14 @@ def test_plans_use_no_python_worker_outside_inference(spark, sf0001, query):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
-def test_an_unreadable_source_gives_zeros(spark, sf001, tmp_path):
+def test_an_unreadable_source_gives_zeros(spark, tmp_path):
+    tables = os.path.join(data_root(), "sf0.1")  # the smaller tables have no failed runs
     for name in ("app_registry", "fetch_runs"):
-        os.symlink(table_path(sf001, name), tmp_path / f"{name}.parquet")
-    whole = {r["app_id"]: r for r in collect.scan_or_empty(spark, sf001).collect()}
-    damaged = bytearray(open(table_path(sf001, "feed_reviews"), "rb").read())
-    damaged[1000:20_000] = bytes(19_000)  # the footer is sound, so only reading the rows fails
+        os.symlink(table_path(tables, name), tmp_path / f"{name}.parquet")
+    whole = {r["app_id"]: r for r in collect.scan_or_empty(spark, tables).collect()}
+    damaged = bytearray(open(table_path(tables, "feed_reviews"), "rb").read())
+footer = 8 + int.from_bytes(damaged[-8:-4], "little")
+    damaged[4:-footer] = bytes(len(damaged) - 4 - footer)  # the footer is sound, so only reading the rows fails
     for content in (bytes(damaged), b"no table", None):
         if content is None:
             os.remove(tmp_path / "feed_reviews.parquet")
