@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens import schemas
 from reviewlens.operators import cleaning, keywords, quality, reports, themes, warehouse, warehouse_tables
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import enrich, inputs
