@@ -27,3 +27,10 @@ def review_history(versions: DataFrame) -> DataFrame:
         (F.col("score") - F.lag("score").over(edits)).alias("score_change"),
         F.col("at").alias("valid_from"), F.lead("at").over(edits).alias("valid_to"),
         F.lead(F.lit(True)).over(edits).isNull().alias("is_current"))
+
+
+def current_reviews(rows: DataFrame, *keep: str) -> DataFrame:
+    """The current version of each review, with ``keep``: further columns of the delivery it comes from."""
+    fields = ["at", "ingest_seq", "content", "score", *keep]
+    # Times missing count as earliest, in a maximum as in the history.
+    return rows.groupBy(*REVIEW).agg(F.max(F.struct(*fields)).alias("last")).select(*REVIEW, "last.*")

@@ -11,6 +11,7 @@ from reviewlens.functions import sentiment as S
 from reviewlens.functions import themes as theme_fns
 from reviewlens.operators import sentiment as sentiment_ops
 from reviewlens.operators import themes as theme_ops
+from reviewlens.operators import thresholds
 from reviewlens.operators.dictionaries import Weights
 from reviewlens.operators.keywords import theme_summary
 from reviewlens.plans import inputs
@@ -108,3 +109,8 @@ def explode_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = inputs.stored(spark, tables_dir)
     return theme_ops.explode_themes(stored).select(
         "review_id", F.col("pos").cast("int").alias("pos"), "theme")
+
+
+def tune_neutral_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which neutral threshold makes the sentiment classes of the stored reviews agree best with their stars."""
+    return thresholds.tune_neutral_threshold(inputs.table(spark, tables_dir, "stored_reviews"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.functions.themes import theme_array
 from reviewlens.operators import clusters, drivers
 from reviewlens.operators import keywords as K
+from reviewlens.operators import theme_terms
 from reviewlens.operators.joins import spread
 from reviewlens.plans import enrich, inputs
 from reviewlens.session import work_dir
@@ -58,6 +60,14 @@ def complaint_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("review_id", "cluster", "distance")
 
 
+def suggest_theme_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Terms that would extend each theme's keyword rules, so that fewer reviews are left without a theme."""
+    rows = inputs.stored(spark, tables_dir).withColumn("themes", theme_array("review_text"))
+    docs = K.corpus(rows, inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir), "review_text",
+                    group_col="bank_id", keep=["themes"])
+    return theme_terms.suggest_theme_keywords(write_stage(docs, "themed-terms"))
+
+
 def write_summary(summary: DataFrame, path: str) -> DataFrame:
     """Write the summary (Parquet keeps the map and list types) and read it back."""
     summary.write.mode("overwrite").parquet(path)
