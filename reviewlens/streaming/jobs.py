@@ -1,12 +1,12 @@
 """Streaming cleaning of the landed feed, with running complaint and theme counts.
 
-One Structured Streaming query reads landed feed files in landing order and
-hands each micro-batch to :meth:`ReviewStream.process`. Everything a batch
-writes is keyed by its batch id and overwritten when the batch is replayed,
-so a stop at any point followed by a restart neither loses nor repeats rows:
+One Structured Streaming query reads landed feed files in landing order. Spark's
+keyed state remembers every review seen, so a micro-batch looks up its own keys
+only, however long the stream has run; see :func:`first_seen`. The reviews that are
+new go to :meth:`ReviewStream.process`. Everything a batch writes is keyed by
+its batch id and overwritten when the batch is replayed, so a stop at any point
+followed by a restart neither loses nor repeats rows:
 
-* ``keys/`` — content keys (SHA-256 of the dedup key) of every surviving
-  review, the dedup state across batches;
 * ``cleaned/`` — cleaned rows, ids continuing without gaps;
 * ``sizes/`` — rows cleaned up to and including each batch (one tiny row), the
   next batch's first id, read without rescanning the cleaned history;
@@ -16,7 +16,7 @@ so a stop at any point followed by a restart neither loses nor repeats rows:
 * ``complaint_counts/``, ``theme_distribution/`` — the complete tables,
   rewritten from the latest totals after every batch (complete output mode).
 
-Spark's own checkpoint (offsets and commits) lives in ``checkpoint/``.
+Spark's own checkpoint (offsets, commits and the keyed state) lives in ``checkpoint/``.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from reviewlens.functions.complaints import is_complaint
 from reviewlens.functions.text import has_text
 from reviewlens.functions.themes import tag_themes
 from reviewlens.operators.cleaning import content_key, utc_day
-from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.operators.sequence import assign_gap_free_ids
 from reviewlens.session import is_missing_path
 from reviewlens.sources.feed import raw_reviews
@@ -39,6 +38,21 @@ from reviewlens.sources.feed import raw_reviews
 CLEANED_COLUMNS = [f.name for f in schemas.CLEANED_REVIEWS.fields]
 
 
+def first_seen(reviews: DataFrame) -> DataFrame:
+    """The reviews of a stream that no earlier micro-batch held, the first landed of each group of copies.
+
+    Copies collapse in each task before the shuffle. The state keeps each review's
+    first row with the times of the first and the latest micro-batch that held it. A
+    review is new just if both are the same, as all rows of a micro-batch
+    share one time, which a replay after a stop repeats.
+    """
+    rest = [c for c in reviews.columns if c != "ingest_seq"]
+    timed = reviews.withColumn("content_key", content_key()).withColumn("batch_time", F.current_timestamp())
+    groups = timed.groupBy("content_key").agg(
+        F.min(F.struct("ingest_seq", *rest)).alias("first"), F.min("batch_time").alias("since"), F.max("batch_time").alias("latest"))
+    return groups.where(F.col("since") == F.col("latest")).select("first.*")
+
+
 class ReviewStream:
     """State folders and the micro-batch function of the streaming cleaner."""
 
@@ -50,32 +64,14 @@ class ReviewStream:
     def path(self, name: str, batch_id: int | None = None) -> str:
         return f"{self.root}/{name}" + (f"/batch-{batch_id}" if batch_id is not None else "")
 
-    def _earlier(self, name: str, schema: str, batch_id: int) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(name) + "/*")
-        except AnalysisException as exc:
-            if not is_missing_path(exc):
-                raise
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("_batch") < batch_id)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        raw = raw_reviews(batch, self.registry).where(has_text("review_text"))
-        raw = raw.withColumn("content_key", content_key())
-        firsts = raw.groupBy("content_key").agg(F.min(F.struct("ingest_seq", *[
-            c for c in raw.columns if c not in ("ingest_seq", "content_key")])).alias("f")).persist()
-        # The batch's keys (bounded by the trigger size, and checked) are broadcast,
-        # so the key history is only scanned for matches, never shuffled.
-        history = self._earlier("keys", "content_key string, _batch long", batch_id).select("content_key")
-        seen = history.join(broadcast_if_small(firsts.select("content_key")), "content_key", "left_semi")
-        new = firsts.join(seen, "content_key", "left_anti").select("content_key", "f.*")
+    def process(self, new: DataFrame, batch_id: int) -> None:
+        """Number the new reviews of one micro-batch, append them and bring the counts up to date."""
         new = new.persist()
         prev_sizes = self._previous("sizes", "rows long, _batch long", batch_id)
         start = int(prev_sizes.agg(F.sum("rows")).first()[0] or 0)
         numbered = assign_gap_free_ids(new.withColumn("date", utc_day("date")).withColumnRenamed(
             "review_text", "review"), ["ingest_seq"], "review_id", start=start)
         numbered = numbered.withColumn("_batch", F.lit(batch_id).cast("long")).persist()
-        numbered.select("content_key", "_batch").write.mode("overwrite").parquet(self.path("keys", batch_id))
         numbered.select(*CLEANED_COLUMNS, "_batch").write.mode("overwrite").parquet(
             self.path("cleaned", batch_id))
         complaints = numbered.groupBy("bank").agg(
@@ -88,7 +84,6 @@ class ReviewStream:
             "overwrite").parquet(self.path("sizes", batch_id))
         numbered.unpersist()
         new.unpersist()
-        firsts.unpersist()
         self._complete_tables(complaint_totals, theme_totals)
 
     def _previous(self, name: str, schema: str, batch_id: int) -> DataFrame:
@@ -135,7 +130,8 @@ class ReviewStream:
             self.process(df, batch_id)
             done["n"] += 1
 
-        writer = (stream.writeStream.foreachBatch(handle)
+        reviews = raw_reviews(stream, self.registry).where(has_text("review_text"))
+        writer = (first_seen(reviews).writeStream.foreachBatch(handle).outputMode("update")
                   .option("checkpointLocation", self.path("checkpoint")))
         if max_batches is None:
             writer.trigger(availableNow=True).start().awaitTermination()
