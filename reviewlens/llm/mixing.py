@@ -9,6 +9,7 @@ match its target.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -35,6 +36,10 @@ def stems(text: str | None) -> set[str]:
     return {w[:STEM] for w in set(WORD.findall((text or "").lower()))}
 
 
+class TargetsMissed(UserWarning):
+    """The fitted rates leave some domain away from its target."""
+
+
 @dataclass(frozen=True)
 class DomainModel:
     """Softmax over the telling stems that a text has; ``weights`` has a row per stem and a last one for all texts."""
@@ -103,11 +108,21 @@ def train_domains(docs: DataFrame, labelled: DataFrame, max_labelled: int = MAX_
     return DomainModel(domains, place, fit_softmax(present, rows["domain"].map(domains.index).to_numpy(), len(domains)))
 
 
+def estimated_tokens(text: Column) -> Column:
+    """About how many tokens a byte-level vocabulary of 50,000 entries makes of a text; null counts as empty.
+
+    Each character is 3/8 of a token and each further byte of it 7/8, as fitted to texts in nine languages. So
+    scripts that put no spaces between words get their due, which a count of words would not give them.
+    """
+    whole = F.coalesce(text, F.lit(""))
+    return F.ceil((3 * F.char_length(whole) + 7 * (F.octet_length(whole) - F.char_length(whole))) / 8)
+
+
 def posteriors(text: Column, model: DomainModel) -> Column:
-    """Struct of a text's word count (``tokens``) and its domain probabilities (``p``)."""
-    @F.pandas_udf("tokens long, p array<double>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame({"tokens": [len((t or "").split()) for t in texts], "p": [model.posterior(t) for t in texts]})
+    """A text's probability for each domain of the model."""
+    @F.pandas_udf("array<double>")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.posterior(t) for t in texts], dtype=object)
 
     return of.asNondeterministic()(text)
 
@@ -131,7 +146,8 @@ def fit_rates(scored: DataFrame, domains: tuple[str, ...], weights: Mapping[str,
     document; a step is a sum over all rows, and only that sum reaches the driver.
     The squares are weighted by the inverse of the domains' overlap, so few steps
     are needed. Without a weight for any known domain all rates are 1. Where no
-    rates up to ``highest`` meet the targets, the steps end at ``STEPS``.
+    rates up to ``highest`` meet the targets, the steps end at ``STEPS``, and a
+    :class:`TargetsMissed` warning names each domain's tokens and target.
     """
     size = len(domains)
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
@@ -158,11 +174,14 @@ def fit_rates(scored: DataFrame, domains: tuple[str, ...], weights: Mapping[str,
     while len(steps) < STEPS and np.abs(have - target).max() > TOLERANCE * target.sum():
         steps.append(np.linalg.solve(overlap + 1e-6 * target.sum() * np.eye(size), have - target))
         have, overlap = state(_rate(steps, highest))
+    if np.abs(have - target).max() > TOLERANCE * target.sum():
+        found = ", ".join(f"{d}: {h:.0f} tokens, target {t:.0f}" for d, h, t in zip(domains, have, target))
+        warnings.warn(f"no rates up to {highest} found that meet the targets ({found})", TargetsMissed, stacklevel=2)
     return _rate(steps, highest) if steps else F.lit(1.0)
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Tokens, domain probabilities, rate and copies of each row of ``docs`` (doc_id, text).
+    """Estimated tokens, domain probabilities, rate and copies of each row of ``docs`` (doc_id, text).
 
     ``copies`` is the rate rounded up or down at random, so that it is met on
     average; the draw depends on doc_id alone. Null text counts as empty. Returns a
@@ -170,8 +189,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: Mapping[str, fl
     rows.
     """
     model = train_domains(docs, labelled)
-    scored = materialise(docs.select(F.struct("*").alias("row"), posteriors(F.col("text"), model).alias("scored")).select(
-        "row", "scored.tokens", "scored.p"), "domain-posteriors")
+    scored = materialise(docs.select(
+        F.struct("*").alias("row"), estimated_tokens(F.col("text")).alias("tokens"), posteriors(F.col("text"), model).alias("p")), "domain-posteriors")
     rated = scored.withColumn("rate", fit_rates(scored.select("tokens", "p"), model.domains, weights))
     draw = F.pmod(F.xxhash64("row.doc_id", F.lit(7)), F.lit(1 << 30)) / float(1 << 30)
     copies = F.floor(F.col("rate") + draw).cast("int")

@@ -1,7 +1,10 @@
+import warnings
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from reviewlens.llm import licenses, mixing, neighbours, quality, queries
 from tests.llm.rows import ODD, no_docs, odd_docs
@@ -52,7 +55,28 @@ def test_copies_meet_the_targets(spark, every):
     mixed = mixing.mix_documents(docs, docs.where("doc_id < 2000").select("doc_id", "domain"), queries.DOMAIN_WEIGHTS)
     tokens = {r["domain"]: r["n"] for r in mixed.groupBy("row.domain").agg(F.sum(F.col("tokens") * F.col("copies")).alias("n")).collect()}
     assert tokens["toxic"] / sum(tokens.values()) == pytest.approx(0.03, abs=0.006)
-    assert tokens["clean"] == pytest.approx(4 * sum(r[2] == "clean" for r in rows), rel=0.01)
+    before = mixed.where("row.domain = 'clean'").agg(F.sum("tokens")).first()[0]
+    assert before > 0 and tokens["clean"] == pytest.approx(before, rel=0.01)
+
+
+def test_missed_targets_are_reported(spark):
+    # Domain b has 50 tokens, 100 with two copies of each document, and its target is 400.
+    scored = spark.createDataFrame([(100, [1.0, 0.0])] * 5 + [(10, [0.0, 1.0])] * 5, "tokens long, p array<double>")
+    with pytest.warns(mixing.TargetsMissed, match="b: 100 tokens, target 400"):
+        mixing.fit_rates(scored, ("a", "b"), {"a": 0.5, "b": 0.4}, highest=2.0)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", mixing.TargetsMissed)
+        mixing.fit_rates(scored, ("a", "b"), {"a": 0.5, "b": 0.05}, highest=2.0)
+
+
+def test_tokens_are_estimated_in_any_script(spark):
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file())
+    texts = ["The bank's app has been very slow since the update.", "今天天气很好，我们去公园散步吧。", "Сегодня хорошая погода, и мы идём гулять в парк.",
+             "今日は天気がいいので公園へ散歩に行きましょう。", "", None]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select(mixing.estimated_tokens(F.col("text"))).toPandas().iloc[:, 0]
+    for text, tokens in zip(texts, found):
+        real = len(tokenizer.encode(text or "", add_special_tokens=False).ids)
+        assert real / 2 <= tokens <= real * 2, text
 
 
 def test_mixing_takes_odd_rows(spark):
