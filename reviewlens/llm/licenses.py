@@ -10,9 +10,10 @@ and the span of the passage.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +113,8 @@ class NoticeIndex:
 
     def __init__(self, notices: Mapping[str, str]):
         self.words = {k: [w.lower() for w in WORD.findall(v.encode())] for k, v in notices.items()}
+        # Where each word begins, in letters and digits.
+        self.starts = {k: list(accumulate(map(len, words), initial=0))[:-1] for k, words in self.words.items()}
         self.names = {k: _whole_name(NAMES[k]) for k, v in notices.items() if k in NAMES and v.endswith(NAMES[k])}
         self.index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, text in notices.items():
@@ -140,7 +143,7 @@ class NoticeIndex:
                 start, end = self._whole_words(data, int(places[low]), int(places[high]) + 1)
                 if not self._named(name, data, start, end):
                     continue
-                match = self._around(name, data, start, end, int(places[at]), int(places[at + GRAM - 1]) + 1)
+                match = self._around(name, offset, data, start, end, int(places[at]), int(places[at + GRAM - 1]) + 1)
                 if match and match[0] >= MIN_COVERAGE * len(self.words[name]) and self._named(name, data, *match[1:]):
                     found.append((match[0], match[0] / len(self.words[name]), -(match[2] - match[1]), name, match[1], match[2]))
         best: list[tuple[str, float, int, int]] = []
@@ -160,13 +163,15 @@ class NoticeIndex:
         found = self.names[name].search(data, start, end + 2)  # with what may go on a version number
         return found is not None and found.end() <= end
 
-    def _around(self, name: str, data: bytes, start: int, end: int, first: int, last: int) -> tuple[int, int, int] | None:
+    def _around(self, name: str, offset: int, data: bytes, start: int, end: int, first: int, last: int) -> tuple[int, int, int] | None:
         """The best match between ``start`` and ``end`` that shares letters with the gram from ``first`` to ``last``.
 
+        The gram begins ``offset`` letters into the template, which tells the two texts' words that lie side by side.
         Other copies of the notice may lie beside it. A gram may begin or end in a word that isn't part of the match.
         """
         words = [(m[0].lower(), m.start() + start, m.end() + start) for m in WORD.finditer(data[start:end])]
-        while match := align(self.words[name], words):
+        beside = bisect_right(self.starts[name], offset) - 1
+        while match := align(self.words[name], words, next(i for i, w in enumerate(words) if w[2] > first) - beside):
             if match[1] < last and first < match[2]:
                 return match
             words = [w for w in words if (w[1] >= match[2] if match[2] <= first else w[2] <= match[1])]
@@ -181,33 +186,30 @@ class NoticeIndex:
         return start, end
 
 
-def align(template: list[bytes], words: list[tuple[bytes, int, int]]) -> tuple[int, int, int] | None:
-    """(matching words, start, end) of the best alignment; at most ``BAND`` words are added in between.
+def align(template: list[bytes], words: list[tuple[bytes, int, int]], diagonal: int = 0) -> tuple[int, int, int] | None:
+    """(matching words, start, end) of the best alignment within a band.
 
-    Words before and after the match are free; each word added inside costs a
-    hundredth of a match, so the tightest of equal matches wins.
+    Word i of the template is only compared with words at most ``BAND`` places from i + ``diagonal``. Words
+    before and after the match are free; each word added inside costs a hundredth of a match, so the
+    tightest of equal matches wins.
     """
-    # best[j]: (score, matched, start, end, added) over template[:i] ending at words[j - 1].
-    best: tuple[float, int, int, int] | None = None
-    rows = [None] * (len(words) + 1)
-    for i, want in enumerate(template):
-        new: list = [None] * (len(words) + 1)
-        for j, (word, start, end) in enumerate(words):
-            option = None
-            if word == want:
-                option = (1.0, 1, start, end)
-                for back in range(max(0, j - BAND), j + 1):
-                    before = rows[back]
-                    if before and before[0] + 1 - 0.01 * (j - back) > option[0]:
-                        option = (before[0] + 1 - 0.01 * (j - back), before[1] + 1, before[2], end)
-            kept = rows[j + 1]
-            if option is None or (kept and kept[0] > option[0]):
-                option = kept
-            new[j + 1] = option
-            if option and (best is None or option[0] > best[0]):
-                best = option
-        rows = new
-    return best and (best[1], best[2], best[3])
+    # best[j]: (score, matched, start, end) of the template so far, ending at words[j - 1].
+    best: list[tuple[float, int, int, int] | None] = [None] * (len(words) + 1)
+    for i, want in enumerate(template, diagonal):
+        # Backwards, so that what a word continues doesn't hold this template word yet.
+        for j in range(min(i + BAND, len(words) - 1), max(i - BAND, 0) - 1, -1):
+            word, start, end = words[j]
+            if word != want:
+                continue
+            option = (1.0, 1, start, end)
+            for back in range(max(0, j - BAND), j + 1):
+                before = best[back]
+                if before and before[0] + 1 - 0.01 * (j - back) > option[0]:
+                    option = (before[0] + 1 - 0.01 * (j - back), before[1] + 1, before[2], end)
+            if best[j + 1] is None or option[0] >= best[j + 1][0]:
+                best[j + 1] = option
+    found = max(filter(None, best), key=lambda option: option[0], default=None)
+    return found and found[1:]
 
 
 def scan_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:

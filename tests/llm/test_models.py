@@ -1,4 +1,5 @@
 import warnings
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -168,6 +169,27 @@ def test_each_notice_is_found_under_its_own_license():
         assert [f[:2] for f in index.find(f"x. {text}. y".encode())] == [(name.partition("/")[0], 1.0)]
 
 
+def test_alignment_equals_trying_every_one():
+    draw = np.random.default_rng(5)
+    for _ in range(300):
+        template = [b"abc"[i:i + 1] for i in draw.integers(0, 3, draw.integers(1, 5))]
+        words = [(b"abcd"[i:i + 1], 2 * at, 2 * at + 1) for at, i in enumerate(draw.integers(0, 4, draw.integers(0, 7)))]
+        scores = {}
+        for n in range(1, len(template) + 1):
+            for chosen, places in product(combinations(template, n), combinations(words, n)):
+                if all(c == p[0] for c, p in zip(chosen, places)):
+                    added = (places[-1][1] - places[0][1]) // 2 + 1 - n
+                    scores[n, places[0][1], places[-1][2]] = n - 0.01 * added
+        found = licenses.align(template, words)
+        assert found is None if not scores else scores[found] == pytest.approx(max(scores.values()))
+
+
+def test_alignment_keeps_to_its_band():
+    words = [(b"x", i, i + 1) for i in range(licenses.BAND + 5)] + [(b"a", 90, 91)]
+    assert licenses.align([b"a"], words) is None
+    assert licenses.align([b"a"], words, diagonal=5) == (1, 90, 91)
+
+
 def test_neighbouring_notices_are_all_found_and_none_overlap():
     index = licenses.NoticeIndex(licenses.NOTICES)
     names = ["CC-BY-4.0", "CC-BY-4.0", "MIT", "GPL-3.0", "MIT", "CC-BY-SA-4.0", "CC-BY-4.0"]
