@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.history import REVIEW
+from reviewlens.operators.joins import broadcast_if_small
 
 LEAST_SIMILARITY = 0.5
-# Sets as similar as LEAST_SIMILARITY share one of 30 bands of 3 minima in 98 % of all cases, nearer ones more often.
-BANDS = 30
-ROWS_PER_BAND = 3
+BLOCK_WORDS = 500_000  # words of the sets on either side that one task compares
 
 
 def edits_with_replies(history: DataFrame, replies: DataFrame) -> DataFrame:
@@ -38,28 +39,59 @@ def rating_after_reply(edits: DataFrame) -> DataFrame:
         F.count_if(change < 0).alias("lowered"), F.avg(change).alias("avg_change"))
 
 
-def _band_keys(sets: DataFrame) -> DataFrame:
-    """One row per word set and band of its smallest hashes (MinHash)."""
-    def smallest(seed):
-        return F.array_min(F.transform("words", lambda word: F.xxhash64(word, F.lit(seed))))
+def _flat(lists: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column of lists in a row, and the length of each list."""
+    return np.concatenate(lists.to_list()), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
+def _nearest_of_block(open_sets: pd.DataFrame, answered_sets: pd.DataFrame, least: float) -> pd.DataFrame:
+    """For each open set of a block the most similar answered set of a block, of equally similar ones the largest id."""
+    found = []
+    if len(open_sets) and len(answered_sets):
+        answered_sets = answered_sets.sort_values("set_id", ascending=False)
+        words, sizes = _flat(answered_sets["words"])
+        order = np.argsort(words, kind="stable")
+        holders = np.repeat(np.arange(len(sizes)), sizes)[order]  # sets that hold a word, word by word
+        asked, asked_sizes = _flat(open_sets["words"])
+        first, last = (np.searchsorted(words[order], asked, side) for side in ("left", "right"))
+        ids, end = answered_sets["set_id"].to_numpy(), 0
+        for set_id, size in zip(open_sets["set_id"], asked_sizes):
+            start, end = end, end + size
+            common = np.bincount(np.concatenate([holders[a:b] for a, b in zip(first[start:end], last[start:end])]), minlength=len(sizes))
+            near = np.flatnonzero(common >= least * size - 1e-9)  # fewer common words can't reach ``least``
+            if len(near):
+                similarity = common[near] / (size + sizes[near] - common[near])
+                best = similarity.argmax()
+                if similarity[best] >= least:
+                    found.append((set_id, similarity[best], ids[near[best]]))
+    return pd.DataFrame(found, columns=["set_id", "similarity", "other_id"])
+
+
+def most_similar_sets(open_sets: DataFrame, answered_sets: DataFrame, least: float = LEAST_SIMILARITY,
+                      block_words: int = BLOCK_WORDS) -> DataFrame:
+    """For each open word set the most similar answered set of its bank, if any shares enough words.
 
-    bands = [F.xxhash64(F.lit(b), *[smallest(b * ROWS_PER_BAND + r) for r in range(ROWS_PER_BAND)]) for b in range(BANDS)]
-    return sets.select("bank", "set_id", F.explode(F.array(*bands)).alias("band"))
+    Both have bank, set_id and words, one row per different set, none empty. The sets of a bank
+    are dealt to blocks of about ``block_words`` words, and each open block meets each answered one
+    in a task of its own. Every set is compared, but only the best of each block leaves its task.
+    """
+    def blocks(sets: DataFrame, name: str) -> DataFrame:
+        return sets.groupBy("bank").agg(F.ceil(F.sum(F.size("words")) / block_words).cast("int").alias(name))
 
+    counts = broadcast_if_small(blocks(open_sets, "open_blocks").join(blocks(answered_sets, "answered_blocks"), "bank"))
 
-def most_similar_sets(open_sets: DataFrame, answered_sets: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """For each open word set the most similar answered set of its bank, if any shares enough words.
+    def dealt(sets: DataFrame, own: str, other: str) -> DataFrame:
+        hashed = sets.select("bank", "set_id", F.transform("words", lambda word: F.xxhash64(word)).alias("words")).join(counts, "bank")
+        # Columns named anew, since both sides may come from one table.
+        return hashed.select(*(F.col(c).alias(c) for c in ("bank", "set_id", "words")), F.pmod(F.xxhash64("set_id"), f"{own}_blocks").cast("int").alias(own),
+                             F.explode(F.sequence(F.lit(1), f"{other}_blocks")).alias(other)).withColumn(other, F.col(other) - 1)
 
-    Both have bank, set_id and words, one row per different set. Only sets that agree in a band are compared,
-    by their whole words. A more similar set is missed in about 2 % of the cases at ``least``, and hardly ever above 0.6.
-    """
-    near = _band_keys(open_sets).join(_band_keys(answered_sets).withColumnRenamed("set_id", "other_id"), ["bank", "band"])
-    pairs = near.select("bank", "set_id", "other_id").distinct()
-    both = pairs.join(open_sets, ["bank", "set_id"]).join(
-        answered_sets.select("bank", F.col("set_id").alias("other_id"), F.col("words").alias("others")), ["bank", "other_id"])
-    common = F.size(F.array_intersect("words", "others"))
-    rated = both.withColumn("common", common).withColumn(
-        "similarity", F.col("common") / (F.size("words") + F.size("others") - F.col("common"))).where(F.col("similarity") >= least)
+    def nearest(key: tuple, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        return _nearest_of_block(asked, known, least).assign(bank=key[0])
+
+    meeting = ["bank", "open", "answered"]
+    rated = dealt(open_sets, "open", "answered").groupBy(*meeting).cogroup(dealt(answered_sets, "answered", "open").groupBy(*meeting)).applyInPandas(
+        nearest, "set_id binary, similarity double, other_id binary, bank string")
     return rated.groupBy("bank", "set_id").agg(F.max(F.struct("similarity", "other_id")).alias("best")).select("bank", "set_id", "best.*")
 
 
@@ -67,7 +99,7 @@ def with_word_sets(reviews: DataFrame) -> DataFrame:
     """``reviews`` with tokens as sorted different words, and an id that equal sets share."""
     words = reviews.withColumn("words", F.array_sort(F.array_distinct("tokens"))).drop("tokens")
     # Words hold no white space, so joining them by spaces keeps different sets apart.
-    return words.withColumn("set_id", F.sha2(F.array_join("words", " "), 256))
+    return words.withColumn("set_id", F.unhex(F.sha2(F.array_join("words", " "), 256)))
 
 
 def suggest_replies(unanswered: DataFrame, answered: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Incidents, edits after replies, suggested replies, theme terms and the neutral threshold, on small made-up reviews."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -83,6 +84,21 @@ def test_reviews_without_words_or_answers_get_no_reply(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "A", 4, 1.0, "Sorry"), (2, "A", None, None, None), (3, "B", None, None, None)]
 
 
+def test_no_more_similar_set_is_missed_across_blocks(spark):
+    draw = random.Random(7)
+    rows = [(i, draw.choice("AB"), "Hm" if i % 2 else None, draw.sample([f"w{w}" for w in range(12)], draw.randint(1, 8))) for i in range(600)]
+    sets = replies.with_word_sets(spark.createDataFrame(rows, "ingest_seq long, bank string, reply_content string, tokens array<string>"))
+    open_sets, answered = (sets.where(f"reply_content IS {kind}").select("bank", "set_id", "words").distinct() for kind in ("NULL", "NOT NULL"))
+    found = {(r["bank"], bytes(r["set_id"])): r["similarity"] for r in replies.most_similar_sets(open_sets, answered, block_words=300).collect()}
+    known, expected = answered.collect(), {}
+    for r in open_sets.collect():
+        words = set(r["words"])
+        best = max(len(words & set(k["words"])) / len(words | set(k["words"])) for k in known if k["bank"] == r["bank"])
+        if best >= 0.5:
+            expected[r["bank"], bytes(r["set_id"])] = best
+    assert found == expected
+
+
 def test_theme_terms_need_a_review_without_theme(spark):
     support, access = ["Customer Support"], ["Account Access Issues"]
     docs = [(support, ["agent", "rude", "support"]), (support, ["agent"]), (access, ["pin", "rude"]), ([], ["agent", "support"]), ([], [])]
