@@ -4,21 +4,23 @@ A Bradley-Terry model gives each document a strength that is linear in features
 of its text: the chance that one document is preferred to another is the
 logistic function of their difference. It is fitted on pairs of a good and a
 poor labelled document, and the cut between the two is a quantile of the
-strengths of the labelled documents.
+strengths of the labelled documents. Every labelled document takes part in both.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents the model is fitted on at most: the first in a random but fixed order.
-MAX_LABELLED = 20_000
-PAIRS = 200_000
+from reviewlens.llm.storage import materialise
+
+GROUP = 5_000  # labelled documents among which pairs are formed
+PARTNERS = 20  # pairs that each labelled document is in, at least
 CUT = 0.7  # score of a document right at the strength that splits good from poor
 
 _BYTES = np.full(256, 6)  # letters outside ASCII
@@ -26,6 +28,7 @@ _BYTES[:128] = 5  # other ASCII characters: symbols
 for _kind, _chars in enumerate(("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \n\t\r", ".,;:'\"-()")):
     _BYTES[[ord(c) for c in _chars]] = _kind
 KINDS = 7
+FEATURES = KINDS + 4
 
 
 def features(text: str | None) -> np.ndarray:
@@ -36,7 +39,7 @@ def features(text: str | None) -> np.ndarray:
     data = (text or "").encode()
     words = data.split()
     if not words:
-        return np.zeros(KINDS + 4)
+        return np.zeros(FEATURES)
     counts = np.bincount(np.frombuffer(data, np.uint8), minlength=256)
     kinds = np.bincount(_BYTES, weights=counts, minlength=KINDS) / len(data)
     n, distinct = len(words), len(set(words))
@@ -63,53 +66,103 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.strength(rows) - self.threshold + shift, -30, 30)))
 
 
-def fit_pairs(rows: np.ndarray, good: np.ndarray, seed: int = 42) -> QualityModel:
-    """Fit on pairs of a good and a poor row; the threshold is the quantile at the share of poor rows.
+def _sums(groups: DataFrame, size: int, of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Sum over all groups of ``of(good, poor)``, an array of ``size`` numbers."""
+    @F.pandas_udf("array<double>")
+    def parts(good: pd.Series, poor: pd.Series) -> pd.Series:
+        return pd.Series([of(*(np.asarray(x, float).reshape(-1, FEATURES) for x in pair)) for pair in zip(good, poor)])
 
-    Without rows of both kinds there are no pairs: all rows then score ``CUT``
-    and count as good.
-    """
-    size = rows.shape[1]
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
-    mean, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-3
-    standard = (rows - mean) / scale
-    draw = np.random.default_rng(seed)
-    count = min(PAIRS, 20 * len(rows))
-    gap = standard[draw.choice(np.flatnonzero(good), count)] - standard[draw.choice(np.flatnonzero(~good), count)]
-    weights = np.zeros(size)
-    for _ in range(25):  # Newton steps of the penalised logistic loss
-        p = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ (p - 1) / count + 1e-3 * weights
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / count + 1e-3 * np.eye(size)
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    order = np.sort(standard @ weights)
-    poor = int((~good).sum())
-    return QualityModel(mean, scale, weights, float(order[poor - 1:poor + 1].mean()))
+    found = groups.select(F.posexplode(parts("good", "poor")).alias("at", "part")).groupBy("at").agg(F.sum("part").alias("part")).collect()
+    sums = np.zeros(size)
+    sums[[r["at"] for r in found]] = [r["part"] for r in found]
+    return sums
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel:
-    """Learn from ``docs`` (doc_id, text) whose ``labels`` (doc_id, quality) are 0 or 1.
+def pair_groups(rows: DataFrame, good: int, poor: int) -> DataFrame:
+    """``rows`` (doc_id, quality, features) dealt to groups of about ``GROUP``, one row each, with both kinds in all of them.
 
-    Other labels and nulls are ignored. Only the features of at most
-    ``max_labelled`` documents reach the driver.
+    Where one kind is rare, its rows join several groups.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select(F.col("doc_id").alias("labelled_id"), "quality")
-    chosen = known.orderBy(F.xxhash64("labelled_id"), "labelled_id", "quality").limit(max_labelled)
+    count = -(-(good + poor) // GROUP)
+    copies = [min(count, -(-PARTNERS * count // kind)) for kind in (poor, good)]
+    times = F.when(F.col("quality") == 1, copies[1]).otherwise(copies[0])
+    dealt = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).withColumn("group", (F.pmod(F.xxhash64("doc_id"), F.lit(count)) + F.col("copy")) % count)
+
+    def of_kind(quality: int):
+        kept = F.sort_array(F.collect_list(F.when(F.col("quality") == quality, F.struct("doc_id", "features"))))
+        return F.flatten(F.transform(kept, lambda r: r["features"]))
+
+    return dealt.groupBy("group").agg(of_kind(1).alias("good"), of_kind(0).alias("poor"))
 
+
+def fit_pairs(groups: DataFrame, scale: np.ndarray) -> np.ndarray:
+    """Weights of the strength, fitted on pairs of a good and a poor row of each group."""
+    weights = np.zeros(FEATURES)
+    for _ in range(25):  # Newton steps of the penalised logistic loss
+        def slopes(good: np.ndarray, poor: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            total = np.zeros(1 + FEATURES + FEATURES ** 2)
+            longer = np.arange(max(len(good), len(poor)) if len(good) and len(poor) else 0)
+            for shift in range(PARTNERS if len(longer) else 0):
+                gap = (good[longer % len(good)] - poor[(longer + shift) % len(poor)]) / scale
+                p = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
+                total += np.concatenate([[len(gap)], gap.T @ (p - 1), ((gap * (p * (1 - p))[:, None]).T @ gap).ravel()])
+            return total
+
+        total = _sums(groups, 1 + FEATURES + FEATURES ** 2, slopes)
+        slope = total[1:FEATURES + 1] / total[0] + 1e-3 * weights
+        step = np.linalg.solve(total[FEATURES + 1:].reshape(FEATURES, FEATURES) / total[0] + 1e-3 * np.eye(FEATURES), slope)
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
+def middle_after(values: DataFrame, rank: int) -> float:
+    """The middle between the ``rank``-th smallest ``value`` and the next, exactly, by counting ever narrower bins."""
+    low, high = values.agg(F.min("value"), F.max("value")).first()
+    while True:
+        place = F.floor((F.col("value") - low) / ((high - low) or 1.0) * 1000)
+        bins = values.where(F.col("value").between(low, high)).groupBy(place.alias("bin")).agg(
+            F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).orderBy("bin").collect()
+        for at, found in enumerate(bins):
+            if rank <= found["n"]:
+                break
+            rank -= found["n"]
+        if rank == found["n"]:
+            # The next value opens the next bin; the last value of all has none after it.
+            return (found["high"] + bins[min(at + 1, len(bins) - 1)]["low" if at + 1 < len(bins) else "high"]) / 2
+        if found["low"] == found["high"]:
+            return found["low"]
+        low, high = found["low"], found["high"]
+
+
+def train_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``docs`` (doc_id, text) whose ``labels`` (doc_id, quality) are 0 or 1.
+
+    Other labels and nulls are ignored. Without documents of both kinds there are no
+    pairs: all texts then score ``CUT`` and count as good. Only sums reach the driver.
+    """
     @F.pandas_udf("array<double>")
     def of(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    # The chosen labels are bounded by max_labelled, so they fit a broadcast.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-    found = texts.select("doc_id", "quality", of("text").alias("features")).toPandas().sort_values("doc_id", kind="stable")
-    if found.empty:
-        return fit_pairs(np.zeros((0, KINDS + 4)), np.zeros(0, bool))
-    return fit_pairs(np.stack(found["features"]), found["quality"].to_numpy() == 1)
+    # Features are taken before the join, so that no text is shuffled.
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    rows = materialise(docs.select("doc_id", of("text").alias("features")).join(known, "doc_id"), "labelled-features")
+    one = [F.col("features")[i] for i in range(FEATURES)]
+    n, good, *moments = rows.agg(F.count("*"), F.sum("quality"), *map(F.avg, one), *map(F.stddev_pop, one)).first()
+    if not n or good in (0, n):
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
+    mean, scale = np.array(moments[:FEATURES]), np.array(moments[FEATURES:]) + 1e-3
+    weights = fit_pairs(materialise(pair_groups(rows, good, n - good), "quality-pairs"), scale)
+    model = QualityModel(mean, scale, weights, 0.0)
+
+    @F.pandas_udf("double")
+    def strength(found: pd.Series) -> pd.Series:
+        return pd.Series(model.strength(np.stack(found)) if len(found) else [], dtype="float64")
+
+    strengths = materialise(rows.select(strength("features").alias("value")), "strengths")
+    return replace(model, threshold=middle_after(strengths, n - good))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

@@ -30,6 +30,24 @@ def test_quality_takes_odd_rows(spark):
     assert quality.keep_good(no_docs(spark), unlabelled).count() == 0
 
 
+def test_every_labelled_document_shapes_the_model(spark):
+    # More labelled documents than one group of pairs holds; only one in 3,000 is good.
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3000 == 0, "Plain words here.").otherwise("### 123 $$$").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 3000 == 0).cast("int").alias("quality"))
+    rows = docs.join(labels, "doc_id").select("doc_id", "quality", F.array(F.col("doc_id").cast("double")).alias("features"))
+    groups = quality.pair_groups(rows, 8, 23_992).collect()
+    assert len(groups) == 5 and all(r["good"] for r in groups)
+    assert sorted(x for r in groups for x in r["poor"]) == [i for i in range(24_000) if i % 3000]
+    assert quality.keep_good(docs, quality.train_quality(docs, labels)).count() == 8
+
+
+def test_the_cut_lies_between_two_neighbours(spark):
+    values = [3.0] * 50 + [float(x) for x in np.random.default_rng(3).normal(size=3000)] + [-7e9, 1e-300]
+    df, ordered = spark.createDataFrame([(v,) for v in values], "value double"), sorted(values)
+    for rank in (1, 1500, 3020, 3051):
+        assert quality.middle_after(df, rank) == (ordered[rank - 1] + ordered[rank]) / 2
+
+
 def test_rates_meet_the_targets(spark):
     draw = np.random.default_rng(1)
     p = draw.dirichlet([0.2, 0.2, 0.2], 500)
