@@ -8,7 +8,7 @@ meaning in both Spark and DuckDB.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once a row, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def has_text(c: Column | str) -> Column:
     """True when the text holds a non-whitespace character; null is false."""
     return F.coalesce(_col(c).rlike(NON_BLANK), F.lit(False))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.text import WS
+from reviewlens.functions.text import WS, evaluate_once
 
 # Theme rules in output order: a review gets every theme one of whose keywords
 # is a substring of its lower-cased text (word edges are ignored on purpose).
@@ -39,14 +39,14 @@ def contains_any(text: Column, keywords: Sequence[str]) -> Column:
 
 def theme_array(text: Column | str, rules=THEME_RULES) -> Column:
     """Themes mentioned by the text, in rule order (empty when none)."""
-    low = F.lower(_col(text))
-    return F.array_compact(F.array(*[F.when(contains_any(low, kws), F.lit(name)) for name, kws in rules]))
+    return evaluate_once(F.lower(_col(text)), lambda low: F.array_compact(
+        F.array(*[F.when(contains_any(low, kws), F.lit(name)) for name, kws in rules])))
 
 
 def tag_themes(text: Column | str, rules=THEME_RULES, default: str = DEFAULT_THEME) -> Column:
     """Themes joined by ', ', or the default theme when none matches or text is null."""
-    themes = theme_array(text, rules)
-    return F.when(F.size(themes) > 0, F.array_join(themes, THEME_SEPARATOR)).otherwise(F.lit(default))
+    return evaluate_once(theme_array(text, rules), lambda themes: F.when(
+        F.size(themes) > 0, F.array_join(themes, THEME_SEPARATOR)).otherwise(F.lit(default)))
 
 
 def split_themes(theme_list: Column | str) -> Column:
