@@ -130,11 +130,13 @@ def load_reviews(analyzed: DataFrame, banks: DataFrame, quarantine_dir: str, bat
     reasons), skipped (id already stored or repeated in the batch) or inserted. A load
     that stopped halfway is repaired by running it again: it inserts what is missing.
     ``RuntimeError`` if an id is stored twice afterwards.
+
+    ``analyzed`` is read several times, so it should be a written table.
     """
     spark = analyzed.sparkSession
     if banks.limit(1).count() == 0:
         raise ValueError("bank dimension is empty; nothing was loaded")
-    rows = classify_rows(analyzed, banks).persist()
+    rows = classify_rows(analyzed, banks)
     accepted = rows.where(F.col("bank_id").isNotNull() & (F.size("reasons") == 0)).drop("bank_id", "reasons")
     before = warehouse_tables.stored_reviews(spark).count()
     warehouse_tables.append_reviews(new_reviews(project_fact_rows(accepted, banks)))
@@ -145,7 +147,6 @@ def load_reviews(analyzed: DataFrame, banks: DataFrame, quarantine_dir: str, bat
         F.count_if(F.col("bank_id").isNull()).alias("unmatched_bank"),
         F.count_if(F.col("bank_id").isNotNull() & (F.size("reasons") > 0)).alias("rejected"),
         F.count_if(F.col("bank_id").isNotNull() & (F.size("reasons") == 0)).alias("accepted")).first()
-    rows.unpersist()
     if repeated := warehouse_tables.repeated_ids(spark):
         raise RuntimeError(f"{repeated} review ids are stored more than once")
     result = [("unmatched_bank", counts["unmatched_bank"]), ("rejected", counts["rejected"]),
