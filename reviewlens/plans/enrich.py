@@ -16,6 +16,7 @@ from reviewlens.operators.dictionaries import Weights
 from reviewlens.operators.keywords import theme_summary
 from reviewlens.plans import inputs
 from reviewlens.session import work_dir
+from reviewlens.sources.tables import write_stage
 
 ANALYZED_COLUMNS = [f.name for f in schemas.ANALYZED_REVIEWS.fields]
 
@@ -36,7 +37,11 @@ def analyze(cleaned: DataFrame, weights: Weights | None = None,
 
 
 def analyzed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analyze(inputs.cleaned(spark, tables_dir), inputs.weights(spark, tables_dir))
+    """The analyzed reviews as a written table.
+
+    Checks on the computed columns would otherwise repeat the text work for each condition.
+    """
+    return write_stage(analyze(inputs.cleaned(spark, tables_dir), inputs.weights(spark, tables_dir)), "analyzed-reviews")
 
 
 def analyze_reviews(spark: SparkSession, tables_dir: str, model: PipelineModel | None = None) -> DataFrame:

@@ -83,11 +83,7 @@ def theme_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def theme_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary branch of the enrichment job, over freshly analyzed reviews."""
-    # Written once, since the summary reads the reviews several times.
-    path = work_dir(spark, "analyzed_reviews") + "/table"
-    enrich.analyzed(spark, tables_dir).write.parquet(path)
-    rows = spark.read.schema(schemas.ANALYZED_REVIEWS).parquet(path)
-    summary = K.theme_summary(rows, inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir),
+    summary = K.theme_summary(enrich.analyzed(spark, tables_dir), inputs.stop_words(spark, tables_dir), inputs.lemmas(spark, tables_dir),
                               text_col="review")
     return write_summary(summary, work_dir(spark, "themes_summary"))
 
