@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.functions.themes import tag_themes
 from reviewlens.operators import ingest, sentiment
 from reviewlens.operators.quality import DataQualityError
 from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, insights, keywords, refresh, reports, warehouse
@@ -165,3 +166,19 @@ def test_report_and_refresh_write_every_table(spark, sf0001):
         refresh.run(spark, sf0001, min_rows=10**6)
     with pytest.raises(DataQualityError):
         refresh.run(spark, sf0001, max_faulty=0)
+
+
+def _planned(df, function):
+    """How often the optimised plan calls a function."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count(f"{function}(")
+
+
+@pytest.mark.parametrize("query", [warehouse.insert_if_absent, warehouse.project_fact_rows, enrich.analyzed])
+def test_checks_on_computed_columns_do_not_repeat_the_text_work(spark, sf0001, query):
+    assert _planned(query(spark, sf0001), "regexp_extract_all") == 0
+
+
+def test_themes_lower_a_text_once(spark):
+    df = spark.createDataFrame([("LOGIN is Slow",), (None,)], "review string").select(tag_themes("review").alias("themes"))
+    assert _planned(df, "lower") == 1
+    assert [r[0] for r in df.collect()] == ["Account Access Issues, Transaction Performance", "General/Other"]
