@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from reviewlens import schemas
 from reviewlens.operators import reconcile, warehouse_tables
 from reviewlens.operators import warehouse as W
-from reviewlens.operators.cleaning import clean_reviews, utc_day
+from reviewlens.operators.cleaning import clean_reviews, survivors, utc_day
 from reviewlens.operators.ingest import run_batches, span_for
 from reviewlens.operators.joins import broadcast_if_small
 from reviewlens.plans import enrich, inputs
 from reviewlens.session import work_dir
 from reviewlens.sources.feed import raw_reviews
+from reviewlens.sources.tables import write_stage
 
 
 def _banks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,10 +169,10 @@ def incremental_load(spark: SparkSession, tables_dir: str, collections: int = 3)
         fresh, repeated = skip_stored_content(raw, stored, banks)
         last = stored.agg(F.max("review_id")).first()[0]
         start = 0 if last is None else last + 1
-        analyzed = enrich.analyze(clean_reviews(fresh, start_id=start), weights)
+        analyzed = write_stage(enrich.analyze(clean_reviews(fresh, start_id=start), weights), "analyzed-reviews")
         outcome = {r[0]: r[1] for r in W.load_reviews(analyzed, banks, work_dir(spark, "quarantine"),
                                                       batch_name=f"collection{b}").collect()}
-        outcome["skipped"] += clean_reviews(repeated).count()
+        outcome["skipped"] += survivors(repeated).count()
         report.append((b, start, *[int(outcome[o]) for o in W.OUTCOMES]))
     return spark.createDataFrame(report, "collection int, first_review_id long, unmatched_bank long, "
                                          "rejected long, skipped long, inserted long")
