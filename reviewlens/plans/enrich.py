@@ -13,6 +13,7 @@ from reviewlens.operators import sentiment as sentiment_ops
 from reviewlens.operators import themes as theme_ops
 from reviewlens.operators import thresholds
 from reviewlens.operators.dictionaries import Weights
+from reviewlens.operators.joins import even_tasks
 from reviewlens.operators.keywords import theme_summary
 from reviewlens.plans import inputs
 from reviewlens.session import work_dir
@@ -28,6 +29,7 @@ def analyze(cleaned: DataFrame, weights: Weights | None = None,
     With ``model`` the label and score come from that classifier, otherwise
     from the word weights.
     """
+    cleaned = even_tasks(cleaned, "review_id")
     if model is not None:
         scored = sentiment_ops.model_sentiment(cleaned, model, "review")
     else:

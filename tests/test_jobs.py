@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens import schemas
 from reviewlens.functions.themes import tag_themes
 from reviewlens.operators import ingest, sentiment
+from reviewlens.operators.joins import even_tasks
 from reviewlens.operators.quality import DataQualityError
 from reviewlens.plans import cleaning, collect, enrich, expected_sql, inputs, insights, keywords, refresh, reports, warehouse
 from reviewlens.session import work_dir
@@ -178,6 +180,19 @@ def test_checks_on_computed_columns_do_not_repeat_the_text_work(spark, sf0001, q
     assert _planned(query(spark, sf0001), "regexp_extract_all") == 0
 
 
+def test_many_reviews_are_scored_in_even_tasks(spark, monkeypatch):
+    # Made-up reviews that a scan would hand to a single task.
+    reviews = spark.range(0, 800, 1, 1).selectExpr(
+        "id AS review_id", "concat('slow app ', id) AS review", "1 AS rating", "date'2024-01-01' AS date", "'Google Play' AS source", "'A' AS bank")
+    whole = enrich.analyze(reviews, {"slow": -1.0})
+    assert whole.rdd.getNumPartitions() == 1  # small tables aren't shuffled
+    monkeypatch.setattr(enrich, "even_tasks", partial(even_tasks, rows_per_task=20))
+    dealt = enrich.analyze(reviews, {"slow": -1.0})
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 60
+    assert sorted(dealt.collect()) == sorted(whole.collect())
+
+
 def test_themes_lower_a_text_once(spark):
     df = spark.createDataFrame([("LOGIN is Slow",), (None,)], "review string").select(tag_themes("review").alias("themes"))
     assert _planned(df, "lower") == 1
